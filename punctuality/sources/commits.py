@@ -1,0 +1,104 @@
+"""Exactly-once writes into a table folder through an append-only commit log.
+
+A job that must apply each unit of work once (a load batch, a micro-batch of
+a stream) writes the unit's rows into folders of their own,
+``<table>/<part>/key=<key>/attempt=<attempt>``, one per part it produces,
+and only then appends one row ``(key, attempt)`` to ``<table>/_commits``.
+Readers see the data of committed attempts only.  A job stopped half way
+leaves an uncommitted attempt that nobody reads; the rerun writes a new
+attempt.  Nothing is overwritten or deleted, so a crash never loses
+committed data.
+
+The log holds one tiny row per commit.  Appending it is a one-file Spark
+write, which the output committer makes visible atomically.  A single writer
+per table is assumed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+COMMIT_SCHEMA = "key bigint, attempt string, committed_at timestamp"
+PARTITION_SCHEMA = "key bigint, attempt string"
+
+
+def new_attempt() -> str:
+    """An attempt name; the letter prefix keeps it a string in partition discovery."""
+    return "a" + uuid.uuid4().hex
+
+
+def _missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc)
+
+
+def read_or_empty(spark: SparkSession, schema: StructType | str, path: str, **options: str) -> DataFrame:
+    """The Parquet data at ``path``, or an empty DataFrame when ``path`` does not exist."""
+    try:
+        df = spark.read.schema(schema).options(**options).parquet(path)
+        df.schema
+        return df
+    except AnalysisException as exc:
+        if not _missing(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class CommitLog:
+    """The commit log and committed parts of one table folder."""
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark = spark
+        self.table_dir = table_dir.rstrip("/")
+        self.log_dir = f"{self.table_dir}/_commits"
+
+    def entries(self) -> DataFrame:
+        """Committed ``(key, attempt, committed_at)``; the first commit of a key wins."""
+        log = read_or_empty(self.spark, COMMIT_SCHEMA, self.log_dir)
+        return log.groupBy("key").agg(
+            F.min_by("attempt", "committed_at").alias("attempt"),
+            F.min("committed_at").alias("committed_at"),
+        )
+
+    def latest(self) -> tuple[int, str] | None:
+        """The committed ``(key, attempt)`` with the largest key, or None."""
+        row = self.entries().orderBy(F.col("key").desc()).select("key", "attempt").first()
+        return None if row is None else (row["key"], row["attempt"])
+
+    def attempt_of(self, key: int) -> str | None:
+        """The committed attempt of ``key``, or None when ``key`` is not committed."""
+        row = self.entries().where(F.col("key") == key).select("attempt").first()
+        return None if row is None else row["attempt"]
+
+    def part_path(self, part: str, key: int, attempt: str) -> str:
+        return f"{self.table_dir}/{part}/key={key}/attempt={attempt}"
+
+    def commit(self, key: int, attempt: str) -> None:
+        """Record that ``attempt`` holds the data of ``key``."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(key, attempt, now)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.log_dir)
+
+    def read_part(self, part: str, schema: StructType | str, key: int, attempt: str) -> DataFrame:
+        """The rows of one committed attempt of ``part``."""
+        return read_or_empty(self.spark, schema, self.part_path(part, key, attempt))
+
+    def committed(self, part: str, schema: StructType | str, below: int | None = None) -> DataFrame:
+        """Rows of ``part`` over every committed attempt (of keys below ``below``), with ``key``.
+
+        Partition discovery lists the attempt folders; the semi-join with the
+        small commit log keeps committed attempts only.
+        """
+        commits = self.entries().select("key", "attempt")
+        if below is not None:
+            commits = commits.where(F.col("key") < below)
+        base = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        full = StructType(list(base.fields) + list(StructType.fromDDL(PARTITION_SCHEMA).fields))
+        root = f"{self.table_dir}/{part}"
+        data = read_or_empty(self.spark, full, root, basePath=root)
+        return data.join(commits, ["key", "attempt"], "left_semi").drop("attempt")
