@@ -16,6 +16,7 @@ from punctuality.functions.fields import (
     month_of,
     origin_of,
     split_fields,
+    split_once,
     year_of,
 )
 from punctuality.functions.checks import require
@@ -41,5 +42,6 @@ __all__ = [
     "report_line",
     "require",
     "split_fields",
+    "split_once",
     "year_of",
 ]

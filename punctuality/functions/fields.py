@@ -74,6 +74,17 @@ def split_fields(value: Column | str = "value") -> Column:
     return F.split(F.rtrim(_col(value), F.lit(",")), ",")
 
 
+def split_once(value: Column | str = "value") -> Column:
+    """The split fields as a generated column, for use in ``select``.
+
+    Exploding a one-element array yields each line once with its fields
+    materialized as a column.  Filters on the fields cannot be pushed below a
+    generator, so a validation filter and the later projections read the
+    column instead of splitting the line again for every reference.
+    """
+    return F.explode(F.array(split_fields(value)))
+
+
 def field(fields: Column | str, index: int) -> Column:
     """Field ``index`` (zero-based) of a split line, null past the end."""
     return F.get(_col(fields), index)

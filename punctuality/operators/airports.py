@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.functions.checks import line_message, require
-from punctuality.functions.fields import airport_fault, airport_id_of, airport_name_of, split_fields
+from punctuality.functions.fields import airport_fault, airport_id_of, airport_name_of, split_once
 from punctuality.sources.lines import drop_airport_header
 
 
@@ -30,7 +30,7 @@ def parse_airports(lines: DataFrame, order: str = "seq") -> DataFrame:
     not an integer fails the job.
     """
     data = drop_airport_header(lines)
-    with_fields = data.select(order, "value", split_fields("value").alias("fields"))
+    with_fields = data.select(order, "value", split_once("value").alias("fields"))
     fault = airport_fault("value", "fields")
     checked = require(with_fields, fault.isNull(), line_message("airport", fault, F.col("value")))
     return checked.select(
@@ -48,10 +48,14 @@ def airport_lookup(airports: DataFrame, order: str = "seq") -> DataFrame:
 def attach_name(df: DataFrame, lookup: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """Add ``name_col``: the lookup name of ``id_col``, or null for an unknown id.
 
-    A left join on a unique key, so the row count never changes.
+    A left join on a unique key, so the row count never changes.  The lookup
+    joins unrenamed, so attaching several names from one lookup plans a single
+    broadcast of it that every join reuses.
     """
-    names = lookup.select(F.col("airport_id").alias(id_col), F.col("name").alias(name_col))
-    return df.join(names, id_col, "left").select(*df.columns, name_col)
+    side = f"lookup_{name_col}"
+    names = lookup.select("airport_id", "name").alias(side)
+    joined = df.alias("rows").join(names, F.col(f"rows.{id_col}") == F.col(f"{side}.airport_id"), "left")
+    return joined.select(*[F.col(f"rows.{c}") for c in df.columns], F.col(f"{side}.name").alias(name_col))
 
 
 def join_origin_name(rates: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from punctuality.functions.fields import (
     cancelled_of,
     flight_fault,
     month_of,
-    split_fields,
+    split_once,
     year_of,
 )
 from punctuality.operators.airports import attach_name
@@ -35,7 +35,7 @@ def file_line_summary(lines: DataFrame) -> DataFrame:
         "src_file",
         "value",
         is_header.alias("is_header"),
-        split_fields("value").alias("fields"),
+        split_once("value").alias("fields"),
     )
     fault = (
         F.when(F.col("is_header"), F.lit(None))

@@ -37,6 +37,7 @@ from punctuality.functions.fields import (
     month_of,
     origin_of,
     split_fields,
+    split_once,
     year_of,
 )
 from punctuality.sources.lines import drop_flight_header
@@ -61,7 +62,7 @@ def _checked(lines: DataFrame, fault: Column) -> DataFrame:
 def parse_flights(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Typed flight rows from flight lines; any malformed data line fails the job."""
     data = drop_flight_header(lines)
-    with_fields = data.select(*_present(data, keep), "value", split_fields("value").alias("fields"))
+    with_fields = data.select(*_present(data, keep), "value", split_once("value").alias("fields"))
     checked = _checked(with_fields, flight_fault("value", "fields"))
     return checked.select(*_present(data, keep), *flight_columns("fields"))
 
@@ -85,7 +86,7 @@ def parse_flights_with_month(lines: DataFrame, keep: Sequence[str] = ("line_id",
     malformed line.
     """
     data = drop_flight_header(lines)
-    with_fields = data.select(*_present(data, keep), "value", split_fields("value").alias("fields"))
+    with_fields = data.select(*_present(data, keep), "value", split_once("value").alias("fields"))
     fault = flight_fault("value", "fields")
     fault = (
         F.when(fault.isNotNull(), fault)
@@ -103,7 +104,7 @@ def parse_flights_with_month(lines: DataFrame, keep: Sequence[str] = ("line_id",
 
 def _field_check(lines: DataFrame, keep: Sequence[str], ok: Column, fault: str) -> DataFrame:
     data = drop_flight_header(lines)
-    with_fields = data.select(*_present(data, keep), "value", split_fields("value").alias("fields"))
+    with_fields = data.select(*_present(data, keep), "value", split_once("value").alias("fields"))
     return require(with_fields, ok, line_message("flight", F.lit(fault), F.col("value")))
 
 

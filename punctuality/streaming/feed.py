@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.functions.checks import line_message, require
-from punctuality.functions.fields import FLIGHT_HEADER, flight_date_of, flight_fault, split_fields
+from punctuality.functions.fields import FLIGHT_HEADER, flight_date_of, flight_fault, split_once
 from punctuality.operators.flights import flight_columns
 from punctuality.operators.stats import route_stats
 from punctuality.sources.commits import CommitLog, new_attempt
@@ -58,7 +58,7 @@ BROADCAST_BATCH_ROWS = 2_000_000
 
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``kind`` (``header``, ``fault`` or ``data``), ``fault`` and the split ``fields``."""
-    with_fields = messages.withColumn("fields", split_fields("value"))
+    with_fields = messages.select("*", split_once("value").alias("fields"))
     fault = flight_fault("value", "fields")
     is_header = F.col("value").eqNullSafe(F.lit(FLIGHT_HEADER))
     return with_fields.select(
