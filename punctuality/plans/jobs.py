@@ -175,7 +175,8 @@ def monthly_route_stats(spark: SparkSession, tables_dir: str, output_dir: str |
     flights = flight_ops.parse_flights_with_month(tables.flight_lines(spark, tables_dir))
     monthly = stats.route_stats(flights, by=("year", "month", *stats.ROUTE))
     path = _out(spark, "monthly_route_stats", output_dir)
-    write_table(monthly, path, partition_by=("year", "month"))
+    # One row per route and month: small, so one task per month writes one file.
+    write_table(monthly.repartition("year", "month"), path, partition_by=("year", "month"))
     stored = spark.read.parquet(path)
     return stored.select(
         F.col("year").cast("int"),

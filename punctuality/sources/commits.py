@@ -57,23 +57,31 @@ class CommitLog:
         self.table_dir = table_dir.rstrip("/")
         self.log_dir = f"{self.table_dir}/_commits"
 
-    def entries(self) -> DataFrame:
-        """Committed ``(key, attempt, committed_at)``; the first commit of a key wins."""
-        log = read_or_empty(self.spark, COMMIT_SCHEMA, self.log_dir)
-        return log.groupBy("key").agg(
-            F.min_by("attempt", "committed_at").alias("attempt"),
-            F.min("committed_at").alias("committed_at"),
-        )
+    def entries(self) -> dict[int, str]:
+        """Committed attempt per key; the first commit of a key wins.
+
+        The log is metadata, one small row per commit, so it is read to the
+        driver whole.
+        """
+        rows = read_or_empty(self.spark, COMMIT_SCHEMA, self.log_dir).collect()
+        first: dict[int, tuple] = {}
+        for row in rows:
+            seen = first.get(row["key"])
+            if seen is None or row["committed_at"] < seen[1]:
+                first[row["key"]] = (row["attempt"], row["committed_at"])
+        return {key: attempt for key, (attempt, _) in first.items()}
 
     def latest(self) -> tuple[int, str] | None:
         """The committed ``(key, attempt)`` with the largest key, or None."""
-        row = self.entries().orderBy(F.col("key").desc()).select("key", "attempt").first()
-        return None if row is None else (row["key"], row["attempt"])
+        entries = self.entries()
+        if not entries:
+            return None
+        key = max(entries)
+        return key, entries[key]
 
     def attempt_of(self, key: int) -> str | None:
         """The committed attempt of ``key``, or None when ``key`` is not committed."""
-        row = self.entries().where(F.col("key") == key).select("attempt").first()
-        return None if row is None else row["attempt"]
+        return self.entries().get(key)
 
     def part_path(self, part: str, key: int, attempt: str) -> str:
         return f"{self.table_dir}/{part}/key={key}/attempt={attempt}"
@@ -91,14 +99,15 @@ class CommitLog:
     def committed(self, part: str, schema: StructType | str, below: int | None = None) -> DataFrame:
         """Rows of ``part`` over every committed attempt (of keys below ``below``), with ``key``.
 
-        Partition discovery lists the attempt folders; the semi-join with the
-        small commit log keeps committed attempts only.
+        The committed attempts become a filter on the ``attempt`` partition
+        column, so the scan lists every attempt folder but reads only the
+        committed ones.
         """
-        commits = self.entries().select("key", "attempt")
-        if below is not None:
-            commits = commits.where(F.col("key") < below)
+        attempts = [a for k, a in self.entries().items() if below is None or k < below]
         base = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         full = StructType(list(base.fields) + list(StructType.fromDDL(PARTITION_SCHEMA).fields))
+        if not attempts:
+            return self.spark.createDataFrame([], full).drop("attempt")
         root = f"{self.table_dir}/{part}"
         data = read_or_empty(self.spark, full, root, basePath=root)
-        return data.join(commits, ["key", "attempt"], "left_semi").drop("attempt")
+        return data.where(F.col("attempt").isin(attempts)).drop("attempt")
