@@ -21,6 +21,7 @@ row per batch, both independent of the number of flights.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.operators.stats import ROUTE, merge_route_stats
@@ -74,16 +75,23 @@ class RouteStatsStore:
         latest = self.log.latest()
         version = 0 if latest is None else latest[0]
         table, applied = self._state(latest)
-        fresh = batches.join(applied, "batch_id", "left_anti").dropDuplicates(list(BATCH_ROW_KEY))
-        fresh_ids = fresh.select("batch_id").distinct()
-        if fresh_ids.isEmpty():
-            return version
-        attempt = new_attempt()
-        merge_route_stats(table, fresh).write.mode("errorifexists").parquet(
-            self.log.part_path("stats", version + 1, attempt)
+        fresh = (
+            batches.join(applied, "batch_id", "left_anti")
+            .dropDuplicates(list(BATCH_ROW_KEY))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        applied.unionByName(fresh_ids).distinct().write.mode("errorifexists").parquet(
-            self.log.part_path("applied", version + 1, attempt)
-        )
-        self.log.commit(version + 1, attempt)
-        return version + 1
+        try:
+            fresh_ids = fresh.select("batch_id").distinct()
+            if fresh_ids.isEmpty():
+                return version
+            attempt = new_attempt()
+            merge_route_stats(table, fresh).write.mode("errorifexists").parquet(
+                self.log.part_path("stats", version + 1, attempt)
+            )
+            applied.unionByName(fresh_ids).distinct().write.mode("errorifexists").parquet(
+                self.log.part_path("applied", version + 1, attempt)
+            )
+            self.log.commit(version + 1, attempt)
+            return version + 1
+        finally:
+            fresh.unpersist()

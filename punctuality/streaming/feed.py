@@ -129,10 +129,14 @@ def late_feed_flights(feed: DataFrame, days: int = 2) -> DataFrame:
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+    """Whether ``path`` names a single file, asked of the Hadoop file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+    except Exception:  # no JVM gateway (remote session): treat the path as a folder
+        return False
 
 
 def read_feed_stream(
