@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from punctuality.sources.paths import exists
+
 COMMIT_SCHEMA = "key bigint, attempt string, committed_at timestamp"
 PARTITION_SCHEMA = "key bigint, attempt string"
 
@@ -39,6 +41,8 @@ def _missing(exc: AnalysisException) -> bool:
 
 def read_or_empty(spark: SparkSession, schema: StructType | str, path: str, **options: str) -> DataFrame:
     """The Parquet data at ``path``, or an empty DataFrame when ``path`` does not exist."""
+    if exists(spark, path) is False:
+        return spark.createDataFrame([], schema)
     try:
         df = spark.read.schema(schema).options(**options).parquet(path)
         df.schema
@@ -96,14 +100,16 @@ class CommitLog:
         """The rows of one committed attempt of ``part``."""
         return read_or_empty(self.spark, schema, self.part_path(part, key, attempt))
 
-    def committed(self, part: str, schema: StructType | str, below: int | None = None) -> DataFrame:
-        """Rows of ``part`` over every committed attempt (of keys below ``below``), with ``key``.
+    def committed(
+        self, part: str, schema: StructType | str, attempts: list[str] | None = None
+    ) -> DataFrame:
+        """Rows of ``part`` over the committed attempts (default: all of them), with ``key``.
 
-        The committed attempts become a filter on the ``attempt`` partition
-        column, so the scan lists every attempt folder but reads only the
-        committed ones.
+        The attempts become a filter on the ``attempt`` partition column, so
+        the scan lists every attempt folder but reads only the committed ones.
         """
-        attempts = [a for k, a in self.entries().items() if below is None or k < below]
+        if attempts is None:
+            attempts = list(self.entries().values())
         base = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         full = StructType(list(base.fields) + list(StructType.fromDDL(PARTITION_SCHEMA).fields))
         if not attempts:

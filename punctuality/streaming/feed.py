@@ -39,6 +39,7 @@ from punctuality.functions.fields import FLIGHT_HEADER, flight_date_of, flight_f
 from punctuality.operators.flights import flight_columns
 from punctuality.operators.stats import route_stats
 from punctuality.sources.commits import CommitLog, new_attempt
+from punctuality.sources.paths import is_file
 
 FEED_SCHEMA = "msg_id bigint, received_at timestamp_ntz, value string"
 FLIGHTS_SCHEMA = (
@@ -128,17 +129,6 @@ def late_feed_flights(feed: DataFrame, days: int = 2) -> DataFrame:
     )
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file, asked of the Hadoop file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
-    except Exception:  # no JVM gateway (remote session): treat the path as a folder
-        return False
-
-
 def read_feed_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -150,7 +140,7 @@ def read_feed_stream(
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
+    if is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
@@ -169,26 +159,30 @@ class IngestedFeed:
     def quarantine(self) -> DataFrame:
         return self.log.committed("quarantine", QUARANTINE_SCHEMA).drop("key")
 
-    def _seen_ids(self, below: int) -> DataFrame:
-        flights = self.log.committed("flights", FLIGHTS_SCHEMA, below=below).select("msg_id")
-        faults = self.log.committed("quarantine", QUARANTINE_SCHEMA, below=below).select("msg_id")
+    def _seen_ids(self, attempts: list[str]) -> DataFrame:
+        flights = self.log.committed("flights", FLIGHTS_SCHEMA, attempts).select("msg_id")
+        faults = self.log.committed("quarantine", QUARANTINE_SCHEMA, attempts).select("msg_id")
         return flights.unionByName(faults)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the new messages of one micro-batch, exactly once per ``batch_id``."""
-        if self.log.attempt_of(batch_id) is not None:
+        entries = self.log.entries()
+        if batch_id in entries:
             return
+        earlier = [attempt for key, attempt in entries.items() if key < batch_id]
         candidates = (
             classify(first_copies(batch))
             .where(F.col("kind") != "header")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
-            seen = self._seen_ids(below=batch_id)
-            ids = candidates.select("msg_id")
-            if ids.count() <= BROADCAST_BATCH_ROWS:
-                seen = seen.join(F.broadcast(ids), "msg_id", "left_semi")
-            fresh = candidates.join(seen, "msg_id", "left_anti")
+            fresh = candidates
+            if earlier:
+                seen = self._seen_ids(earlier)
+                ids = candidates.select("msg_id")
+                if ids.count() <= BROADCAST_BATCH_ROWS:
+                    seen = seen.join(F.broadcast(ids), "msg_id", "left_semi")
+                fresh = candidates.join(seen, "msg_id", "left_anti")
             attempt = new_attempt()
             _flights_of(fresh).write.mode("errorifexists").parquet(
                 self.log.part_path("flights", batch_id, attempt)

@@ -161,3 +161,14 @@ def test_rounding_is_half_up_on_the_exact_double(spark):
 
     got = [r[0] for r in df.select(format_measure(F.col("x"))).collect()]
     assert got == ["28.7", "6.3", "-3.0", "0.1", "1201.0", "NaN"]
+
+
+def test_command_line_report(spark, scratch):
+    from punctuality.cli import job_names, main
+
+    f, a = _files(scratch)
+    out = os.path.join(scratch, "cli_report")
+    assert main(["report", "--flights", f, "--airports", a, "--out", out, "--sep", ","]) == 0
+    written = sorted(r.value for r in spark.read.text(out).collect())
+    assert written == sorted(ri.expected_line(row, ",") for row in ri.EXPECTED)
+    assert "route_report_rows" in job_names() and "worst_routes_top" in job_names()
