@@ -75,20 +75,20 @@ def _share(count: str, total: str = "n_flights"):
     return F.col(count).cast("double") / F.col(total).cast("double")
 
 
-def route_rates(stats: DataFrame) -> DataFrame:
-    """Shares of late and cancelled flights per route, keeping the largest delay."""
+def route_rates(stats: DataFrame, by: tuple[str, ...] = ROUTE) -> DataFrame:
+    """Shares of late and cancelled flights per group (default: route), keeping the largest delay."""
     return stats.select(
-        *ROUTE,
+        *by,
         "max_delay",
         _share("n_delayed").alias("delayed_share"),
         _share("n_cancelled").alias("cancelled_share"),
     )
 
 
-def route_percentages(rates: DataFrame) -> DataFrame:
-    """The route shares in percent, share first, then times 100; no rounding."""
+def route_percentages(rates: DataFrame, by: tuple[str, ...] = ROUTE) -> DataFrame:
+    """The shares in percent, share first, then times 100; no rounding."""
     return rates.select(
-        *ROUTE,
+        *by,
         "max_delay",
         (F.col("delayed_share") * 100).alias("delayed_pct"),
         (F.col("cancelled_share") * 100).alias("cancelled_pct"),

@@ -363,6 +363,29 @@ all_flights AS (
 {_stats_of("all_flights", "all_stats")}
 {_named_rows("all_stats")}"""
 
+MONTHLY_REPORT_ROWS = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE},
+monthly AS (
+    SELECT year, month, origin_id, dest_id,
+           max(delay) AS max_delay,
+           count(*) AS n_flights,
+           count(*) FILTER (WHERE is_delayed) AS n_delayed,
+           count(*) FILTER (WHERE is_cancelled) AS n_cancelled
+    FROM flights GROUP BY year, month, origin_id, dest_id
+)
+SELECT s.year, s.month, s.max_delay,
+       (CAST(s.n_delayed AS DOUBLE) / CAST(s.n_flights AS DOUBLE)) * 100 AS delayed_pct,
+       (CAST(s.n_cancelled AS DOUBLE) / CAST(s.n_flights AS DOUBLE)) * 100 AS cancelled_pct,
+       s.origin_id, o.name AS origin_name, s.dest_id, d.name AS dest_name
+FROM monthly s
+LEFT JOIN lookup o ON o.airport_id = s.origin_id
+LEFT JOIN lookup d ON d.airport_id = s.dest_id"""
+
+FEED_FAULT_SUMMARY = f"""WITH {FEED_CTE}
+SELECT CAST(received_at AS DATE) AS received_date, fault, count(*) AS n_messages
+FROM feed_classified
+WHERE fault IS NOT NULL AND fault <> 'header'
+GROUP BY 1, 2"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "scan_flights": SCAN_FLIGHTS,
@@ -408,4 +431,6 @@ BY_JOB = {
     "streaming_route_stats": STREAMING_ROUTE_STATS,
     "late_feed_flights": LATE_FEED_FLIGHTS,
     "route_report_with_feed": ROUTE_REPORT_WITH_FEED,
+    "monthly_report_rows": MONTHLY_REPORT_ROWS,
+    "feed_fault_summary": FEED_FAULT_SUMMARY,
 }

@@ -132,18 +132,22 @@ def airport_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_max_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest arrival delay per directed route (empty delays count as 0, negatives kept)."""
     return stats.route_max_delay(_flights(spark, tables_dir))
 
 
 def route_flight_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per directed route, cancelled and repeated lines included."""
     return stats.route_flight_count(_flights(spark, tables_dir))
 
 
 def route_delayed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late flights (delay above zero) per directed route."""
     return stats.route_delayed_count(_flights(spark, tables_dir))
 
 
 def route_cancelled_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled flights (field 19 not exactly 0.00) per directed route."""
     return stats.route_cancelled_count(_flights(spark, tables_dir))
 
 
@@ -153,18 +157,22 @@ def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of late and cancelled flights per route, over all its flights."""
     return _rates(spark, tables_dir)
 
 
 def route_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The route shares in percent (share first, then times 100)."""
     return stats.route_percentages(_rates(spark, tables_dir))
 
 
 def join_origin_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route rates with the origin airport's name, null when unknown."""
     return airport_ops.join_origin_name(_rates(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def join_dest_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route rates with both airports' names, null when unknown."""
     lookup = _lookup(spark, tables_dir)
     with_origin = airport_ops.join_origin_name(_rates(spark, tables_dir), lookup)
     return airport_ops.join_dest_name(with_origin, lookup)
@@ -186,6 +194,12 @@ def monthly_route_stats(spark: SparkSession, tables_dir: str, output_dir: str |
     )
 
 
+def monthly_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named route report per flight month, to compare months with each other."""
+    flights = flight_ops.parse_flights_with_month(tables.flight_lines(spark, tables_dir))
+    return report.monthly_report_rows(flights, _lookup(spark, tables_dir))
+
+
 def merge_route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored partial statistic merged into one row per route."""
     return stats.merge_route_stats(tables.stats_batches(spark, tables_dir))
@@ -329,17 +343,22 @@ def streaming_route_stats(spark: SparkSession, tables_dir: str, output_dir: str
     return feed_ops.StreamedRouteStats(spark, f"{base}/tables").table()
 
 
+def feed_fault_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined feed messages per receipt day and fault, to watch the feed's quality."""
+    return feed_ops.feed_fault_summary(tables.feed(spark, tables_dir))
+
+
 def late_feed_flights(spark: SparkSession, tables_dir: str, days: int = 2) -> DataFrame:
     """How late feed lines arrive, per receipt day."""
     return feed_ops.late_feed_flights(tables.feed(spark, tables_dir), days)
 
 
 def route_report_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The named route report over the on-time lines and the feed's flights together."""
-    base = _flights(spark, tables_dir).select(*stats_input_columns())
-    fed = feed_ops.feed_flights(tables.feed(spark, tables_dir)).select(*stats_input_columns())
-    return report.route_report_rows(base.unionByName(fed), _lookup(spark, tables_dir))
+    """The named route report over the on-time lines and the feed's flights together.
 
-
-def stats_input_columns() -> tuple[str, ...]:
-    return ("origin_id", "dest_id", "delay", "is_cancelled", "is_delayed")
+    The two flight sets are unioned before the one route aggregation, so the
+    plan still shuffles only per-task partial statistics.
+    """
+    base = _flights(spark, tables_dir).select(*flight_ops.FLIGHT_COLUMNS)
+    fed = feed_ops.feed_flights(tables.feed(spark, tables_dir)).select(*flight_ops.FLIGHT_COLUMNS)
+    return report.route_report_rows(base.unionByName(fed), _lookup(spark, tables_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from punctuality.functions.report_format import report_line
 from punctuality.operators.airports import airport_lookup, join_dest_name, join_origin_name, parse_airports
 from punctuality.operators.flights import parse_flights
-from punctuality.operators.stats import route_percentages, route_rates, route_stats
+from punctuality.operators.stats import ROUTE, route_percentages, route_rates, route_stats
 from punctuality.sources.lines import read_ordered_text_lines, read_text_lines
 from punctuality.sources.sinks import write_text_lines
 
@@ -31,12 +31,19 @@ REPORT_COLUMNS = (
 )
 
 
-def named_rates(stats: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Route statistics to percentages with both airports' names."""
-    pct = route_percentages(route_rates(stats))
+def named_rates(stats: DataFrame, lookup: DataFrame, by: tuple[str, ...] = ROUTE) -> DataFrame:
+    """Statistics per route (or per ``by`` group) to percentages with both airports' names."""
+    pct = route_percentages(route_rates(stats, by), by)
     return join_dest_name(join_origin_name(pct, lookup), lookup)
 
 
+def monthly_report_rows(monthly_flights: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The named route report per flight month (``year``, ``month`` of the flight)."""
+    by = ("year", "month", *ROUTE)
+    rows = named_rates(route_stats(monthly_flights, by=by), lookup, by)
+    return rows.select("year", "month", *REPORT_COLUMNS)
+
+
 def route_report_rows(flights: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per directed route: worst delay, late and cancelled percent, both names."""
     return named_rates(route_stats(flights), lookup).select(*REPORT_COLUMNS)

@@ -4,6 +4,7 @@ from punctuality.streaming.feed import (
     IngestedFeed,
     StreamedRouteStats,
     classify,
+    feed_fault_summary,
     feed_faults,
     feed_flights,
     first_copies,
@@ -18,6 +19,7 @@ __all__ = [
     "IngestedFeed",
     "StreamedRouteStats",
     "classify",
+    "feed_fault_summary",
     "feed_faults",
     "feed_flights",
     "first_copies",

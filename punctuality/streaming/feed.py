@@ -102,6 +102,14 @@ def feed_faults(feed: DataFrame) -> DataFrame:
     return _faults_of(classify(first_copies(feed)))
 
 
+def feed_fault_summary(feed: DataFrame) -> DataFrame:
+    """Quarantined messages per receipt day and fault, each message once at its earliest receipt."""
+    faults = feed_faults(feed)
+    return faults.groupBy(F.to_date("received_at").alias("received_date"), "fault").agg(
+        F.count(F.lit(1)).alias("n_messages")
+    )
+
+
 def late_feed_flights(feed: DataFrame, days: int = 2) -> DataFrame:
     """Per receipt day: flights, flights received more than ``days`` after their date, largest lag.
 
