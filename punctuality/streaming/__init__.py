@@ -7,7 +7,8 @@ from punctuality.streaming.feed import (
     feed_fault_summary,
     feed_faults,
     feed_flights,
-    first_copies,
+    first_faults,
+    first_flights,
     late_feed_flights,
     read_feed_stream,
     start_feed_ingest,
@@ -22,7 +23,8 @@ __all__ = [
     "feed_fault_summary",
     "feed_faults",
     "feed_flights",
-    "first_copies",
+    "first_faults",
+    "first_flights",
     "late_feed_flights",
     "read_feed_stream",
     "start_feed_ingest",

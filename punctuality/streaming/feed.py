@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.functions.checks import line_message, require
 from punctuality.functions.fields import FLIGHT_HEADER, flight_date_of, flight_fault, split_once
-from punctuality.operators.flights import flight_columns
+from punctuality.operators.flights import FLIGHT_COLUMNS, flight_columns
 from punctuality.operators.stats import route_stats
 from punctuality.sources.commits import CommitLog, new_attempt
 from punctuality.sources.paths import is_file
@@ -56,6 +56,9 @@ STATS_SCHEMA = (
 # scanned, never shuffled.  Larger micro-batches use a shuffle anti-join.
 BROADCAST_BATCH_ROWS = 2_000_000
 
+FLIGHT_TABLE_COLUMNS = ("msg_id", "received_at", *FLIGHT_COLUMNS)
+QUARANTINE_COLUMNS = ("msg_id", "received_at", "value", "fault")
+
 
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``kind`` (``header``, ``fault`` or ``data``), ``fault`` and the split ``fields``."""
@@ -72,34 +75,42 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
-def first_copies(feed: DataFrame) -> DataFrame:
-    """One row per ``msg_id``: its earliest ``received_at`` and its value.
+def first_flights(classified: DataFrame) -> DataFrame:
+    """Well-formed flight messages of classified feed rows, one row per ``msg_id``.
 
-    Copies of a message carry the same value, so any copy's value is the value.
+    Copies of a message carry the same value, so they parse alike and the
+    minimum of each typed column is the message's value.  Every aggregated
+    column is fixed-width, so Spark runs a hash aggregation with partial
+    aggregation, and the shuffle carries a few dozen bytes per message
+    instead of the line text.
     """
-    return feed.groupBy("msg_id").agg(
+    data = classified.where(F.col("kind") == "data").select(
+        "msg_id", "received_at", *flight_columns("fields")
+    )
+    return data.groupBy("msg_id").agg(
         F.min("received_at").alias("received_at"),
-        F.min_by("value", "received_at").alias("value"),
+        *[F.min(c).alias(c) for c in FLIGHT_COLUMNS],
     )
 
 
-def _flights_of(classified: DataFrame) -> DataFrame:
-    data = classified.where(F.col("kind") == "data")
-    return data.select("msg_id", "received_at", *flight_columns("fields"))
-
-
-def _faults_of(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == "fault").select("msg_id", "received_at", "value", "fault")
+def first_faults(classified: DataFrame) -> DataFrame:
+    """Rejected messages of classified feed rows, one row per ``msg_id``, with their text."""
+    faults = classified.where(F.col("kind") == "fault")
+    return faults.groupBy("msg_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by("value", "received_at").alias("value"),
+        F.min_by("fault", "received_at").alias("fault"),
+    )
 
 
 def feed_flights(feed: DataFrame) -> DataFrame:
     """The feed's well-formed flight messages, each once at its earliest receipt."""
-    return _flights_of(classify(first_copies(feed)))
+    return first_flights(classify(feed))
 
 
 def feed_faults(feed: DataFrame) -> DataFrame:
     """The feed's rejected messages, each once, with the first fault that applies."""
-    return _faults_of(classify(first_copies(feed)))
+    return first_faults(classify(feed))
 
 
 def feed_fault_summary(feed: DataFrame) -> DataFrame:
@@ -117,16 +128,17 @@ def late_feed_flights(feed: DataFrame, days: int = 2) -> DataFrame:
     days; it is negative when the flight date lies after the receipt.  A
     flight date that is not a valid ``yyyy-MM-dd`` date fails the job.
     """
-    classified = classify(first_copies(feed)).where(F.col("kind") == "data")
-    dated = classified.select(
-        "value", "received_at", flight_date_of("fields").alias("flight_date")
-    )
+    data = classify(feed).where(F.col("kind") == "data")
+    dated = data.select("msg_id", "value", "received_at", flight_date_of("fields").alias("flight_date"))
     checked = require(
         dated,
         F.col("flight_date").isNotNull(),
         line_message("flight", F.lit("bad_flight_date"), F.col("value")),
     )
-    lagged = checked.select(
+    firsts = checked.groupBy("msg_id").agg(
+        F.min("received_at").alias("received_at"), F.min("flight_date").alias("flight_date")
+    )
+    lagged = firsts.select(
         F.to_date("received_at").alias("received_date"),
         F.datediff(F.to_date("received_at"), F.col("flight_date")).alias("lag_days"),
     )
@@ -178,29 +190,30 @@ class IngestedFeed:
         if batch_id in entries:
             return
         earlier = [attempt for key, attempt in entries.items() if key < batch_id]
-        candidates = (
-            classify(first_copies(batch))
-            .where(F.col("kind") != "header")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        classified = classify(batch)
+        flights = first_flights(classified).persist(StorageLevel.MEMORY_AND_DISK)
+        faults = first_faults(classified).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh = candidates
             if earlier:
                 seen = self._seen_ids(earlier)
-                ids = candidates.select("msg_id")
+                ids = flights.select("msg_id").unionByName(faults.select("msg_id"))
                 if ids.count() <= BROADCAST_BATCH_ROWS:
                     seen = seen.join(F.broadcast(ids), "msg_id", "left_semi")
-                fresh = candidates.join(seen, "msg_id", "left_anti")
+                new_flights = flights.join(seen, "msg_id", "left_anti")
+                new_faults = faults.join(seen, "msg_id", "left_anti")
+            else:
+                new_flights, new_faults = flights, faults
             attempt = new_attempt()
-            _flights_of(fresh).write.mode("errorifexists").parquet(
+            new_flights.select(*FLIGHT_TABLE_COLUMNS).write.mode("errorifexists").parquet(
                 self.log.part_path("flights", batch_id, attempt)
             )
-            _faults_of(fresh).write.mode("errorifexists").parquet(
+            new_faults.select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
                 self.log.part_path("quarantine", batch_id, attempt)
             )
             self.log.commit(batch_id, attempt)
         finally:
-            candidates.unpersist()
+            flights.unpersist()
+            faults.unpersist()
 
 
 def start_feed_ingest(
