@@ -340,7 +340,7 @@ def streaming_route_stats(spark: SparkSession, tables_dir: str, output_dir: str
         spark, _feed_path(tables_dir), f"{base}/tables", f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return feed_ops.StreamedRouteStats(spark, f"{base}/tables").table()
+    return feed_ops.IngestedFeed(spark, f"{base}/tables").route_stats()
 
 
 def feed_fault_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

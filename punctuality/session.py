@@ -6,8 +6,6 @@ session is built (or put them in ``spark-defaults.conf``):
 * adaptive execution coalesces the small post-aggregation shuffles (route
   statistics have one row per route, whatever the number of flights) and
   re-checks join sizes at run time;
-* the RocksDB state store keeps the streaming deduplication state (one entry
-  per feed message) off the JVM heap;
 * ``spark.checkpoint.dir`` names the shared folder below which jobs that
   store tables write when given no folder.
 """
@@ -22,9 +20,6 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -2,7 +2,6 @@
 
 from punctuality.streaming.feed import (
     IngestedFeed,
-    StreamedRouteStats,
     classify,
     feed_fault_summary,
     feed_faults,
@@ -13,12 +12,10 @@ from punctuality.streaming.feed import (
     read_feed_stream,
     start_feed_ingest,
     start_route_stats_stream,
-    streamed_route_stats,
 )
 
 __all__ = [
     "IngestedFeed",
-    "StreamedRouteStats",
     "classify",
     "feed_fault_summary",
     "feed_faults",
@@ -29,5 +26,4 @@ __all__ = [
     "read_feed_stream",
     "start_feed_ingest",
     "start_route_stats_stream",
-    "streamed_route_stats",
 ]

@@ -19,12 +19,10 @@ a checkpoint, so a stopped query resumes where it stopped:
   are dropped by an anti-join against the committed message ids.  A replayed
   micro-batch that was already committed is skipped, one that was not is
   written as a new attempt, so nothing is lost or doubled.
-* :func:`start_route_stats_stream` keeps route statistics current with
-  Spark's own stateful operators: streaming deduplication on ``msg_id`` and a
-  streaming aggregation per route, whose state lives in the checkpoint.  No
-  watermark is set, so lines dated long before their receipt still count.
-  Each micro-batch stores the complete statistics (one row per route) as a
-  new committed snapshot.
+* :func:`start_route_stats_stream` is the same ingest keeping route
+  statistics current: each committed micro-batch stores the complete
+  statistics, the previous snapshot merged with those of its new flights.
+  No watermark is set, so lines dated long before their receipt still count.
 """
 
 from __future__ import annotations
@@ -37,9 +35,9 @@ from pyspark.sql.streaming import StreamingQuery
 from punctuality.functions.checks import line_message, require
 from punctuality.functions.fields import FLIGHT_HEADER, flight_date_of, flight_fault, split_once
 from punctuality.operators.flights import FLIGHT_COLUMNS, flight_columns
-from punctuality.operators.stats import route_stats
+from punctuality.operators.stats import merge_route_stats, route_stats
 from punctuality.sources.commits import CommitLog, new_attempt
-from punctuality.sources.paths import is_file
+from punctuality.sources.paths import exists, is_file
 
 FEED_SCHEMA = "msg_id bigint, received_at timestamp_ntz, value string"
 FLIGHTS_SCHEMA = (
@@ -167,11 +165,18 @@ def read_feed_stream(
 
 
 class IngestedFeed:
-    """The flights and quarantine tables written by the feed ingest below ``table_dir``."""
+    """The tables written by the feed ingest below ``table_dir``.
 
-    def __init__(self, spark: SparkSession, table_dir: str):
+    ``flights`` and ``quarantine`` receive each micro-batch's new messages.
+    With ``keep_route_stats`` every committed micro-batch also stores the
+    complete route statistics over all flights ingested so far: the previous
+    snapshot merged with the statistics of the batch's new flights.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str, keep_route_stats: bool = False):
         self.spark = spark
         self.log = CommitLog(spark, table_dir)
+        self.keep_route_stats = keep_route_stats
 
     def flights(self) -> DataFrame:
         return self.log.committed("flights", FLIGHTS_SCHEMA).drop("key")
@@ -179,6 +184,21 @@ class IngestedFeed:
     def quarantine(self) -> DataFrame:
         return self.log.committed("quarantine", QUARANTINE_SCHEMA).drop("key")
 
+    def route_stats(self) -> DataFrame:
+        """The route statistics of the latest committed micro-batch."""
+        latest = self.log.latest()
+        if latest is None:
+            return self.spark.createDataFrame([], STATS_SCHEMA)
+        return self._stats_at(*latest, earlier=None)
+
+    def _stats_at(self, key: int, attempt: str, earlier: list[str] | None) -> DataFrame:
+        path = self.log.part_path("stats", key, attempt)
+        if exists(self.spark, path) is not False:
+            return self.log.read_part("stats", STATS_SCHEMA, key, attempt)
+        # Batches committed before statistics were kept: aggregate their flights.
+        flights = self.log.committed("flights", FLIGHTS_SCHEMA, earlier)
+        return route_stats(flights)
+
     def _seen_ids(self, attempts: list[str]) -> DataFrame:
         flights = self.log.committed("flights", FLIGHTS_SCHEMA, attempts).select("msg_id")
         faults = self.log.committed("quarantine", QUARANTINE_SCHEMA, attempts).select("msg_id")
@@ -189,7 +209,8 @@ class IngestedFeed:
         entries = self.log.entries()
         if batch_id in entries:
             return
-        earlier = [attempt for key, attempt in entries.items() if key < batch_id]
+        earlier_keys = sorted(key for key in entries if key < batch_id)
+        earlier = [entries[key] for key in earlier_keys]
         classified = classify(batch)
         flights = first_flights(classified).persist(StorageLevel.MEMORY_AND_DISK)
         faults = first_faults(classified).persist(StorageLevel.MEMORY_AND_DISK)
@@ -204,18 +225,46 @@ class IngestedFeed:
             else:
                 new_flights, new_faults = flights, faults
             attempt = new_attempt()
-            new_flights.select(*FLIGHT_TABLE_COLUMNS).write.mode("errorifexists").parquet(
-                self.log.part_path("flights", batch_id, attempt)
-            )
+            flights_path = self.log.part_path("flights", batch_id, attempt)
+            new_flights.select(*FLIGHT_TABLE_COLUMNS).write.mode("errorifexists").parquet(flights_path)
             new_faults.select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
                 self.log.part_path("quarantine", batch_id, attempt)
             )
+            if self.keep_route_stats:
+                written = self.spark.read.schema(FLIGHTS_SCHEMA).parquet(flights_path)
+                parts = [route_stats(written)]
+                if earlier:
+                    parts.append(self._stats_at(earlier_keys[-1], earlier[-1], earlier))
+                merge_route_stats(*parts).write.mode("errorifexists").parquet(
+                    self.log.part_path("stats", batch_id, attempt)
+                )
             self.log.commit(batch_id, attempt)
         finally:
             flights.unpersist()
             faults.unpersist()
 
 
+def _start(
+    spark: SparkSession,
+    target: IngestedFeed,
+    feed_path: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None,
+    available_now: bool,
+    processing_time: str | None,
+) -> StreamingQuery:
+    writer = (
+        read_feed_stream(spark, feed_path, max_files_per_trigger)
+        .writeStream.foreachBatch(target.apply_batch)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def start_feed_ingest(
     spark: SparkSession,
     feed_path: str,
@@ -224,6 +273,7 @@ def start_feed_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    keep_route_stats: bool = False,
 ) -> StreamingQuery:
     """Start the stream that ingests the feed into the tables below ``table_dir``.
 
@@ -231,51 +281,8 @@ def start_feed_ingest(
     otherwise it runs every ``processing_time``.  Restart with the same
     ``checkpoint_dir`` to resume.
     """
-    target = IngestedFeed(spark, table_dir)
-    writer = (
-        read_feed_stream(spark, feed_path, max_files_per_trigger)
-        .writeStream.foreachBatch(target.apply_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = _trigger(writer, available_now, processing_time)
-    return writer.start()
-
-
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
-
-
-class StreamedRouteStats:
-    """Route statistics snapshots written by the statistics stream below ``table_dir``."""
-
-    def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark = spark
-        self.log = CommitLog(spark, table_dir)
-
-    def table(self) -> DataFrame:
-        """The statistics of the latest committed micro-batch."""
-        latest = self.log.latest()
-        if latest is None:
-            return self.spark.createDataFrame([], STATS_SCHEMA)
-        return self.log.read_part("stats", STATS_SCHEMA, *latest)
-
-    def write_snapshot(self, snapshot: DataFrame, batch_id: int) -> None:
-        if self.log.attempt_of(batch_id) is not None:
-            return
-        attempt = new_attempt()
-        snapshot.write.mode("errorifexists").parquet(self.log.part_path("stats", batch_id, attempt))
-        self.log.commit(batch_id, attempt)
-
-
-def streamed_route_stats(feed_stream: DataFrame) -> DataFrame:
-    """Streaming route statistics over the well-formed feed messages, each message once."""
-    classified = classify(feed_stream).where(F.col("kind") == "data")
-    flights = classified.dropDuplicates(["msg_id"]).select(*flight_columns("fields"))
-    return route_stats(flights)
+    target = IngestedFeed(spark, table_dir, keep_route_stats)
+    return _start(spark, target, feed_path, checkpoint_dir, max_files_per_trigger, available_now, processing_time)
 
 
 def start_route_stats_stream(
@@ -287,13 +294,15 @@ def start_route_stats_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps route statistics current below ``table_dir``."""
-    target = StreamedRouteStats(spark, table_dir)
-    stats = streamed_route_stats(read_feed_stream(spark, feed_path, max_files_per_trigger))
-    writer = (
-        stats.writeStream.outputMode("complete")
-        .foreachBatch(target.write_snapshot)
-        .option("checkpointLocation", checkpoint_dir)
+    """Start the stream that keeps route statistics current below ``table_dir``.
+
+    It is the feed ingest with statistics kept: copies of a message collapse
+    inside each micro-batch before any shuffle (a message redelivered many
+    times costs one row per task), and messages already committed are
+    dropped against the ingested ids, so each message counts once across
+    batches, stops and restarts.
+    """
+    return start_feed_ingest(
+        spark, feed_path, table_dir, checkpoint_dir, max_files_per_trigger, available_now,
+        processing_time, keep_route_stats=True,
     )
-    writer = _trigger(writer, available_now, processing_time)
-    return writer.start()

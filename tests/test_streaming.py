@@ -95,6 +95,24 @@ def test_route_stats_stream_equals_batch_across_restart(spark, sf001, scratch, f
     feed_ops.start_route_stats_stream(
         spark, folder, f"{out}/tables", f"{out}/cp", max_files_per_trigger=3
     ).awaitTermination()
-    got = feed_ops.StreamedRouteStats(spark, f"{out}/tables").table()
+    got = feed_ops.IngestedFeed(spark, f"{out}/tables").route_stats()
     expected = route_stats(feed_ops.feed_flights(tables.feed(spark, sf001)))
     assert _rows(got, STATS_COLS) == _rows(expected, STATS_COLS)
+
+
+def test_hot_message_counts_once(spark, scratch):
+    # Made-up feed: one message redelivered thousands of times among ordinary ones.
+    line = '2015,1,1,5,1,2015-01-05,"ZZ",1,"ZZ","N1","7",{o},1,1,{d},"","",,{delay},0.00,"",,100.00,'
+    rows = [(1, f"2016-01-01 00:{i // 60 % 60:02d}:{i % 60:02d}", line.format(o=10, d=20, delay="5.00"))
+            for i in range(3000)]
+    rows += [(100 + i, "2016-01-02 00:00:00", line.format(o=10, d=20, delay="0.00")) for i in range(50)]
+    batch = spark.createDataFrame(rows, "msg_id bigint, received_at string, value string").selectExpr(
+        "msg_id", "cast(received_at as timestamp_ntz) as received_at", "value"
+    )
+    target = feed_ops.IngestedFeed(spark, os.path.join(scratch, "tables"), keep_route_stats=True)
+    target.apply_batch(batch, 0)
+    target.apply_batch(batch, 1)
+    (row,) = target.route_stats().collect()
+    assert (row.n_flights, row.n_delayed, row.max_delay) == (51, 1, 5.0)
+    first = target.flights().where("msg_id = 1").collect()
+    assert len(first) == 1 and str(first[0].received_at) == "2016-01-01 00:00:00"
