@@ -216,9 +216,12 @@ class IngestedFeed:
         faults = first_faults(classified).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if earlier:
-                seen = self._seen_ids(earlier)
                 ids = flights.select("msg_id").unionByName(faults.select("msg_id"))
-                if ids.count() <= BROADCAST_BATCH_ROWS:
+                n_ids, lo, hi = ids.agg(F.count(F.lit(1)), F.min("msg_id"), F.max("msg_id")).first()
+                # The batch's id range is pushed to the Parquet scan, whose
+                # min/max statistics skip committed row groups outside it.
+                seen = self._seen_ids(earlier).where(F.col("msg_id").between(lo, hi))
+                if n_ids <= BROADCAST_BATCH_ROWS:
                     seen = seen.join(F.broadcast(ids), "msg_id", "left_semi")
                 new_flights = flights.join(seen, "msg_id", "left_anti")
                 new_faults = faults.join(seen, "msg_id", "left_anti")
