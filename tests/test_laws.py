@@ -88,3 +88,26 @@ def test_worst_routes_are_ranked_by_delay_then_ids(spark, sf001):
     keys = [(-r["max_delay"], r["origin_id"], r["dest_id"]) for r in top]
     assert keys == sorted(keys)
     assert jobs.worst_routes_top(spark, sf001, k=10**6).count() == jobs.route_stats(spark, sf001).count()
+
+
+def test_results_and_failures_do_not_depend_on_ansi_mode(spark, sf001, scratch):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from punctuality.sources.lines import read_text_lines
+    from tests import report_inputs as ri
+
+    cols = ["max_delay", "delayed_pct", "cancelled_pct", "origin_id", "origin_name", "dest_id", "dest_name"]
+    with_ansi = _rows(jobs.route_report_rows(spark, sf001), cols)
+    bad = ri.write_lines(scratch, "bad.csv", [*ri.flight_lines(), "2015,1,1,x"])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert _rows(jobs.route_report_rows(spark, sf001), cols) == with_ansi
+        try:
+            parse_flights(read_text_lines(spark, bad), keep=()).count()
+        except (PySparkException, Py4JJavaError) as exc:
+            assert "malformed flight line" in str(exc)
+        else:
+            raise AssertionError("a malformed line must fail with ANSI mode off too")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
