@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from punctuality.plans import jobs
+from punctuality.sources import tables
+from punctuality.streaming.feed import feed_flights
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -50,3 +52,9 @@ def test_no_python_in_any_batch_job(spark, sf001):
     for name in names:
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_feed_flights_deduplicate_with_a_hash_aggregate(spark, sf001):
+    plan = _plan(feed_flights(tables.feed(spark, sf001)))
+    assert "HashAggregate(keys=[msg_id" in plan
+    assert "SortAggregate" not in plan
