@@ -22,10 +22,10 @@ def require(df: DataFrame, ok: Column, message: Column) -> DataFrame:
 
 
 def line_message(kind: str, fault: Column, value: Column) -> Column:
-    """Error text naming the fault and the start of the offending line."""
+    """Error text naming the fault and quoting the offending line."""
     return F.concat(
         F.lit(f"malformed {kind} line ("),
         F.coalesce(fault, F.lit("unknown")),
         F.lit("): "),
-        F.coalesce(F.substring(value, 1, 200), F.lit("<null>")),
+        F.coalesce(value, F.lit("<null>")),
     )
