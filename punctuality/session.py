@@ -6,6 +6,10 @@ session is built (or put them in ``spark-defaults.conf``):
 * adaptive execution coalesces the small post-aggregation shuffles (route
   statistics have one row per route, whatever the number of flights) and
   re-checks join sizes at run time;
+* shuffles start with many partitions, so a large one (grouping line texts
+  when the re-sent candidates are too many to broadcast) stays near the
+  advisory size per partition, while adaptive execution merges the
+  partitions of small ones;
 * ``spark.checkpoint.dir`` names the shared folder below which jobs that
   store tables write when given no folder.
 """
@@ -19,6 +23,7 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.shuffle.partitions": "8192",
     "spark.sql.files.maxPartitionBytes": "128m",
 }
 
