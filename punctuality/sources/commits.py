@@ -10,7 +10,12 @@ attempt.  Nothing is overwritten or deleted, so a crash never loses
 committed data.
 
 The log holds one tiny row per commit.  Appending it is a one-file Spark
-write, which the output committer makes visible atomically.  A single writer
+write, which the output committer makes visible atomically.  Commits go into
+blocks of ``compact_every`` keys (``_commits/block=<n>``); when a block is
+full, one more write stores every entry so far as a single file
+(``_compacted/upto=<key>.<id>``).  Readers take the newest complete snapshot
+and the blocks after it, so reading the log costs at most a block's files
+however long the table lives, and nothing is ever deleted.  A single writer
 per table is assumed.
 """
 
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from punctuality.sources.paths import exists
+from punctuality.sources.paths import exists, list_names
 
 COMMIT_SCHEMA = "key bigint, attempt string, committed_at timestamp"
 PARTITION_SCHEMA = "key bigint, attempt string"
@@ -56,10 +61,43 @@ def read_or_empty(spark: SparkSession, schema: StructType | str, path: str, **op
 class CommitLog:
     """The commit log and committed parts of one table folder."""
 
-    def __init__(self, spark: SparkSession, table_dir: str):
+    def __init__(self, spark: SparkSession, table_dir: str, compact_every: int = 100):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
         self.log_dir = f"{self.table_dir}/_commits"
+        self.compact_dir = f"{self.table_dir}/_compacted"
+        self.compact_every = compact_every
+
+    def _block_dir(self, block: int) -> str:
+        return f"{self.log_dir}/block={block}"
+
+    def _snapshot(self, names: list[str]) -> tuple[int, str] | None:
+        """The newest complete snapshot among ``names`` as ``(last key, folder)``, if any."""
+        best = None
+        for name in names:
+            if not name.startswith("upto="):
+                continue
+            key = int(name.removeprefix("upto=").split(".", 1)[0])
+            folder = f"{self.compact_dir}/{name}"
+            if (best is None or key > best[0]) and exists(self.spark, f"{folder}/_SUCCESS"):
+                best = (key, folder)
+        return best
+
+    def _log_rows(self) -> list:
+        names = list_names(self.spark, self.compact_dir)
+        if names is None:
+            # The file system cannot be asked: read every block.
+            return read_or_empty(self.spark, COMMIT_SCHEMA, self.log_dir).collect()
+        snapshot = self._snapshot(names)
+        rows = []
+        block = 0
+        if snapshot is not None:
+            rows += read_or_empty(self.spark, COMMIT_SCHEMA, snapshot[1]).collect()
+            block = (snapshot[0] + 1) // self.compact_every
+        while exists(self.spark, self._block_dir(block)):
+            rows += read_or_empty(self.spark, COMMIT_SCHEMA, self._block_dir(block)).collect()
+            block += 1
+        return rows
 
     def entries(self) -> dict[int, str]:
         """Committed attempt per key; the first commit of a key wins.
@@ -67,7 +105,7 @@ class CommitLog:
         The log is metadata, one small row per commit, so it is read to the
         driver whole.
         """
-        rows = read_or_empty(self.spark, COMMIT_SCHEMA, self.log_dir).collect()
+        rows = self._log_rows()
         first: dict[int, tuple] = {}
         for row in rows:
             seen = first.get(row["key"])
@@ -91,10 +129,17 @@ class CommitLog:
         return f"{self.table_dir}/{part}/key={key}/attempt={attempt}"
 
     def commit(self, key: int, attempt: str) -> None:
-        """Record that ``attempt`` holds the data of ``key``."""
+        """Record that ``attempt`` holds the data of ``key``; snapshot the log after a full block."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(key, attempt, now)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.log_dir)
+        row.coalesce(1).write.mode("append").parquet(self._block_dir(key // self.compact_every))
+        if key % self.compact_every == self.compact_every - 1:
+            rows = [(k, a, t) for k, a, t in self._all_rows()]
+            snapshot = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+            snapshot.write.mode("errorifexists").parquet(f"{self.compact_dir}/upto={key}.{uuid.uuid4().hex}")
+
+    def _all_rows(self) -> list[tuple]:
+        return [(r["key"], r["attempt"], r["committed_at"]) for r in self._log_rows()]
 
     def read_part(self, part: str, schema: StructType | str, key: int, attempt: str) -> DataFrame:
         """The rows of one committed attempt of ``part``."""

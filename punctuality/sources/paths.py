@@ -27,3 +27,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     except Exception:  # a remote session has no JVM gateway
         return False
     return bool(status is not None and status.isFile())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the entries directly below ``path`` ([] if it is missing); None when unknown."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path):
+            return []
+        return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    except Exception:  # a remote session has no JVM gateway
+        return None

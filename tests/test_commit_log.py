@@ -1,0 +1,29 @@
+"""The commit log: first commit of a key wins, snapshots keep reads short, nothing is lost."""
+
+from __future__ import annotations
+
+import os
+
+from punctuality.sources.commits import CommitLog
+
+
+def test_entries_survive_snapshots(spark, scratch):
+    log = CommitLog(spark, os.path.join(scratch, "table"), compact_every=3)
+    for key in range(10):
+        log.commit(key, f"a{key}")
+    log.commit(4, "a_late")  # a replayed commit of key 4 does not replace the first
+    snapshots = sorted(os.listdir(os.path.join(scratch, "table", "_compacted")))
+    assert [name.split(".")[0] for name in snapshots] == ["upto=2", "upto=5", "upto=8"]
+    assert log.entries() == {key: f"a{key}" for key in range(10)}
+    assert log.latest() == (9, "a9")
+
+
+def test_incomplete_snapshot_is_ignored(spark, scratch):
+    table = os.path.join(scratch, "table")
+    log = CommitLog(spark, table, compact_every=3)
+    for key in range(4):
+        log.commit(key, f"a{key}")
+    # A snapshot write that stopped before committing: a folder without _SUCCESS.
+    os.makedirs(os.path.join(table, "_compacted", "upto=5.stopped"))
+    assert log.entries() == {key: f"a{key}" for key in range(4)}
+    assert log.attempt_of(3) == "a3" and log.attempt_of(7) is None
