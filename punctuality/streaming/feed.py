@@ -36,7 +36,7 @@ from punctuality.functions.checks import line_message, require
 from punctuality.functions.fields import FLIGHT_HEADER, flight_date_of, flight_fault, split_once
 from punctuality.operators.flights import FLIGHT_COLUMNS, flight_columns
 from punctuality.operators.stats import merge_route_stats, route_stats
-from punctuality.sources.commits import CommitLog, new_attempt
+from punctuality.sources.commits import CommitLog, new_attempt, read_or_empty
 from punctuality.sources.paths import exists, is_file
 
 FEED_SCHEMA = "msg_id bigint, received_at timestamp_ntz, value string"
@@ -247,6 +247,25 @@ class IngestedFeed:
             faults.unpersist()
 
 
+def _bind_checkpoint(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> None:
+    """Tie ``table_dir`` to the one checkpoint that numbers its micro-batches.
+
+    Micro-batch ids key the commits, so a fresh checkpoint against existing
+    tables would restart the ids and skip batches as already applied.
+    """
+    marker = f"{table_dir.rstrip('/')}/_stream"
+    bound = read_or_empty(spark, "checkpoint string", marker).collect()
+    if not bound:
+        spark.createDataFrame([(checkpoint_dir,)], "checkpoint string").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(marker)
+    elif bound[0]["checkpoint"] != checkpoint_dir:
+        raise ValueError(
+            f"{table_dir} is fed by the stream checkpointed at {bound[0]['checkpoint']}, "
+            f"not {checkpoint_dir}; restart with that checkpoint or use new tables"
+        )
+
+
 def _start(
     spark: SparkSession,
     target: IngestedFeed,
@@ -256,6 +275,7 @@ def _start(
     available_now: bool,
     processing_time: str | None,
 ) -> StreamingQuery:
+    _bind_checkpoint(spark, target.log.table_dir, checkpoint_dir)
     writer = (
         read_feed_stream(spark, feed_path, max_files_per_trigger)
         .writeStream.foreachBatch(target.apply_batch)

@@ -116,3 +116,12 @@ def test_hot_message_counts_once(spark, scratch):
     assert (row.n_flights, row.n_delayed, row.max_delay) == (51, 1, 5.0)
     first = target.flights().where("msg_id = 1").collect()
     assert len(first) == 1 and str(first[0].received_at) == "2016-01-01 00:00:00"
+
+
+def test_tables_refuse_a_different_checkpoint(spark, scratch, feed_chunks):
+    folder, chunks = feed_chunks
+    _write_chunks(folder, chunks, 0, 1)
+    out = os.path.join(scratch, "ingest")
+    feed_ops.start_feed_ingest(spark, folder, f"{out}/tables", f"{out}/cp").awaitTermination()
+    with pytest.raises(ValueError, match="checkpointed at"):
+        feed_ops.start_feed_ingest(spark, folder, f"{out}/tables", f"{out}/other_cp")
