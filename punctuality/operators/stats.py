@@ -40,18 +40,22 @@ def route_stats(flights: DataFrame, by: tuple[str, ...] = ROUTE) -> DataFrame:
 
 
 def route_max_delay(flights: DataFrame) -> DataFrame:
+    """Largest delay per directed route."""
     return flights.groupBy(*ROUTE).agg(F.max("delay").alias("max_delay"))
 
 
 def route_flight_count(flights: DataFrame) -> DataFrame:
+    """Flights per directed route, every flight counted."""
     return flights.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n_flights"))
 
 
 def route_delayed_count(flights: DataFrame) -> DataFrame:
+    """Late flights per directed route (0 when none)."""
     return flights.groupBy(*ROUTE).agg(F.count_if(F.col("is_delayed")).alias("n_delayed"))
 
 
 def route_cancelled_count(flights: DataFrame) -> DataFrame:
+    """Cancelled flights per directed route (0 when none)."""
     return flights.groupBy(*ROUTE).agg(F.count_if(F.col("is_cancelled")).alias("n_cancelled"))
 
 
