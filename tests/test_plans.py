@@ -58,3 +58,19 @@ def test_feed_flights_deduplicate_with_a_hash_aggregate(spark, sf001):
     plan = _plan(feed_flights(tables.feed(spark, sf001)))
     assert "HashAggregate(keys=[msg_id" in plan
     assert "SortAggregate" not in plan
+
+
+def test_report_without_broadcast_uses_a_shuffle_join_and_agrees(spark, sf001):
+    from tests.compare import normalized
+
+    expected = normalized(tuple(r) for r in jobs.route_report_rows(spark, sf001).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.route_report_rows(spark, sf001)
+        got = normalized(tuple(r) for r in df.collect())
+        plan = _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert got == expected
