@@ -111,3 +111,13 @@ def test_results_and_failures_do_not_depend_on_ansi_mode(spark, sf001, scratch):
             raise AssertionError("a malformed line must fail with ANSI mode off too")
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_repeated_lines_agree_with_and_without_the_hash_prefilter(spark, sf001):
+    from punctuality.operators.audit import repeated_flight_lines
+
+    lines = tables.flight_lines(spark, sf001)
+    cols = ["value", "n_copies", "first_line_id", "n_files"]
+    with_prefilter = _rows(repeated_flight_lines(lines), cols)
+    assert with_prefilter
+    assert _rows(repeated_flight_lines(lines, broadcast_limit=-1), cols) == with_prefilter
