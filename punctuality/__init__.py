@@ -16,6 +16,8 @@ cluster.  Subpackages:
 * ``operators``  parsing, aggregation, lookup joins and audits over DataFrames
 * ``plans``      whole jobs over a folder of tables, one function per job
 * ``streaming``  the feed: validation, exactly-once ingest and streamed statistics
+* ``cli``        the command line for the report job and any job over a tables folder
+* ``session``    the session settings the jobs are designed for
 """
 
 __version__ = "0.1.0"
