@@ -34,9 +34,9 @@ def test_apply_once_and_rerun_changes_nothing(spark, data_dir, scratch):
 def test_split_runs_give_the_same_table(spark, data_dir, scratch):
     # Store some batch rows twice, as exact copies.
     batches = tables.stats_batches(spark, os.path.join(data_dir, "sf0.01"))
-    batches = batches.unionByName(batches.where(F.col("batch_id") % 7 == 0))
-    store = RouteStatsStore(spark, os.path.join(scratch, "store"))
     ids = sorted(r.batch_id for r in batches.select("batch_id").distinct().collect())
+    batches = batches.unionByName(batches.where(F.col("batch_id") <= ids[len(ids) // 5]))
+    store = RouteStatsStore(spark, os.path.join(scratch, "store"))
     cut = ids[len(ids) // 2]
     store.apply(batches.where(F.col("batch_id") < cut))
     store.apply(batches.where(F.col("batch_id") >= F.lit(ids[len(ids) // 3])))
@@ -47,7 +47,8 @@ def test_split_runs_give_the_same_table(spark, data_dir, scratch):
 def test_uncommitted_attempt_is_invisible(spark, data_dir, scratch):
     batches = tables.stats_batches(spark, os.path.join(data_dir, "sf0.01"))
     store = RouteStatsStore(spark, os.path.join(scratch, "store"))
-    store.apply(batches.where(F.col("batch_id") % 2 == 0))
+    ids = sorted(r.batch_id for r in batches.select("batch_id").distinct().collect())
+    store.apply(batches.where(F.col("batch_id") < ids[len(ids) // 2]))
     committed = _rows(store.table())
     # A run that stopped after writing its data but before committing it.
     stray = store.log.part_path("stats", 2, "astopped")
