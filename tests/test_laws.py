@@ -121,3 +121,17 @@ def test_repeated_lines_agree_with_and_without_the_hash_prefilter(spark, sf001):
     with_prefilter = _rows(repeated_flight_lines(lines), cols)
     assert with_prefilter
     assert _rows(repeated_flight_lines(lines, broadcast_limit=-1), cols) == with_prefilter
+
+
+def test_lateness_threshold_is_monotone(spark, sf001):
+    cols = ["received_date", "n_flights", "n_late", "max_lag_days"]
+    strict = {r[0]: r for r in jobs.late_feed_flights(spark, sf001, days=0).select(*cols).collect()}
+    loose = {r[0]: r for r in jobs.late_feed_flights(spark, sf001, days=2).select(*cols).collect()}
+    assert strict.keys() == loose.keys()
+    for day, row in strict.items():
+        assert row.n_flights == loose[day].n_flights and row.max_lag_days == loose[day].max_lag_days
+        assert row.n_late >= loose[day].n_late
+
+
+def test_top_zero_routes_is_empty(spark, sf001):
+    assert jobs.worst_routes_top(spark, sf001, k=0).count() == 0
