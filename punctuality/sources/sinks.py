@@ -2,9 +2,10 @@
 
 Jobs that store a table write it below a folder the caller names.  When the
 caller names none, a fresh folder is taken below the session's work area:
-the shared folder that ``spark.checkpoint.dir`` names.  That folder must be
-visible to every executor (HDFS, an object store or a shared mount), never a
-machine-local temporary folder.
+the shared folder that ``spark.checkpoint.dir`` names, or else ``/tmp`` on the
+session's default file system.  Every executor must see that folder, so on a
+cluster whose default file system is each machine's own, a session without
+``spark.checkpoint.dir`` is refused.
 """
 
 from __future__ import annotations
@@ -14,24 +15,35 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+DEFAULT_WORK_AREA = "/tmp/punctuality-work"
+
+
 def work_area(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder below which jobs store tables when given none.
 
-    Raises ``RuntimeError`` when the session names no such folder.
+    Raises ``RuntimeError`` when the session names no folder and the default
+    one would be a folder of each machine's own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:  # a remote session has no SparkContext
-        current = None
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "no work area: set spark.checkpoint.dir to a folder shared by all executors, "
-        "or pass an output folder explicitly"
-    )
+    path = context._jvm.org.apache.hadoop.fs.Path(DEFAULT_WORK_AREA)
+    folder = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return checked_work_area(folder, context.master)
+
+
+def checked_work_area(folder: str, master: str) -> str:
+    """``folder``, unless the executors of ``master`` would each see their own."""
+    if folder.startswith("file:") and not (master == "local" or master.startswith("local[")):
+        raise RuntimeError(
+            "no shared work area: set spark.checkpoint.dir to a folder that all executors see, "
+            "or pass an output folder explicitly"
+        )
+    return folder
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
