@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.llm import decontaminate, language, mixing, simhash, token_counts, token_files
+from punctuality.llm import (
+    decontaminate,
+    html_text,
+    language,
+    line_dedup,
+    mixing,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from punctuality.sources.sinks import fresh_folder
 
 #: This vocabulary drops white space, so words can be encoded one by one.
@@ -47,6 +58,22 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "overlap.*")
 
 
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 largest integer inner products of every twentieth embedding with all others."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", vector_search.quantised("embedding", 64).alias("vector"))
+    return vector_search.top_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without a third of them."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document, learned without a quarter of them."""
     docs = table(spark, sf_dir, "documents")
@@ -70,6 +97,17 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", first).orderBy("first_position", "doc_id")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, sf_dir, "pages").select("page_id", "url", html_text.main_text_of("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that earlier ones hold."""
+    return line_dedup.without_repeats(table(spark, sf_dir, "documents"))
+
+
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents per encoded length, with the totals for every context limit."""
     lengths = token_counts.token_lengths(table(spark, sf_dir, "documents"), tokenizer_file(), by_word=True)
