@@ -1,11 +1,13 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are learned: one from ordinary text, and one that
-adds what recurs in toxic text only.  A text is cut into windows of a few
-words, and each is compressed with both.  Ordinary windows come out equally
-long; a window that the toxic dictionary makes shorter speaks for toxicity by
-the bytes it saves.  The document's strongest window decides, through a
-threshold curve calibrated on documents that its dictionaries have not seen.
+adds what recurs in toxic text only.  Words enter them as codes of 16 bytes, so
+that a whole word matches or nothing does, however short it is or however its
+letters recur in other words.  A text is cut into windows, and each is
+compressed with both dictionaries.  The bytes that the toxic one saves are
+weighed against the number of windows, since long texts save a few by chance.
+The weights, and with them the threshold, are calibrated on documents that the
+dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -18,33 +20,39 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-WINDOW = 10
+#: Words in a window.
+WINDOW = 16
 ORDINARY_BYTES = 64 << 10
-TOXIC_BYTES = 16 << 10
+TOXIC_BYTES = 64 << 10
 #: Different words before it that a word of toxic text needs to count as recurring.
 CONTEXTS = 3
-#: Every window is compressed at the first level; those that get shorter, once more at the second.
-LEVELS = (12, 19)
+LEVEL = 9
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _windows(words: list[str], size: int = WINDOW, step: int = WINDOW) -> list[bytes]:
-    return [f" {' '.join(words[at : at + size])} ".encode() for at in range(0, len(words), step)]
-
-
 def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+def _coded(words: list[str]) -> bytes:
+    return b"".join(map(xxhash.xxh3_128_digest, words))
+
+
+def _windows(words: list[str]) -> list[bytes]:
+    coded = _coded(words)
+    return [coded[at : at + 16 * WINDOW] for at in range(0, len(coded), 16 * WINDOW)]
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        level, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False, write_checksum=False
+        LEVEL, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False, write_checksum=False
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -52,33 +60,37 @@ def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
 
 
 class Evidence:
-    """Bytes saved by the toxic dictionary in a text's strongest window."""
+    """Bytes that the toxic dictionary saves in a text's windows, and the number of windows."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        self.pairs = [(_compressor(ordinary, x), _compressor(toxic + ordinary, x)) for x in LEVELS] if ordinary else []
+        self.both = (_compressor(ordinary).compress, _compressor(toxic + ordinary).compress) if ordinary and toxic else None
 
-    def __call__(self, text: str | None) -> int:
-        if not self.pairs:
-            return 0
-        (plain, toxic), (plain_best, toxic_best) = self.pairs
-        words, most = _words(text), 0
-        for place, window in enumerate(_windows(words)):
-            if len(toxic.compress(window)) < len(plain.compress(window)):
-                around = words[max(0, place * WINDOW - 2) : (place + 1) * WINDOW + 2]
-                for piece in [window, *_windows(around, 6, 3)]:
-                    most = max(most, len(plain_best.compress(piece)) - len(toxic_best.compress(piece)))
-        return most
+    def __call__(self, text: str | None) -> tuple[int, int]:
+        windows = _windows(_words(text))
+        if not self.both:
+            return 0, len(windows)
+        plain, toxic = self.both
+        return sum(max(0, len(plain(x)) - len(toxic(x))) for x in windows), len(windows)
 
 
 @dataclass
 class ToxicityModel:
     ordinary: bytes
     toxic: bytes
-    slope: float
-    offset: float
+    weights: np.ndarray
+
+    def score(self, evidence: list[tuple[int, int]]) -> np.ndarray:
+        return _curve(_features(evidence) @ self.weights)
+
+
+def _curve(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
 
-    def score(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * np.asarray(evidence, float) + self.offset)))
+def _features(evidence: list[tuple[int, int]]) -> np.ndarray:
+    """Saved bytes, windows in tens and a constant."""
+    saved, windows = np.array(evidence, float).reshape(-1, 2).T
+    return np.stack([saved, windows / 10, np.ones(len(saved))], 1)
 
 
 def dictionaries(texts: list[str], toxic: list[int]) -> tuple[bytes, bytes]:
@@ -98,31 +110,29 @@ def dictionaries(texts: list[str], toxic: list[int]) -> tuple[bytes, bytes]:
             if word not in known:
                 before[word].add(previous)
     recurring = sorted((len(x), w) for w, x in before.items() if len(x) >= CONTEXTS)
-    return plain, f" {' '.join(w for _, w in recurring)} ".encode()[-TOXIC_BYTES:] if recurring else b""
+    return plain, _coded([w for _, w in recurring])[-TOXIC_BYTES:]
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Dictionaries from all texts, and a curve calibrated on each half with the other half's dictionaries."""
-    evidence = np.zeros(len(texts))
+    evidence = [(0, 0)] * len(texts)
     for half in (0, 1):
         measure = Evidence(*dictionaries(texts[half::2], toxic[half::2]))
         evidence[1 - half :: 2] = [measure(t) for t in texts[1 - half :: 2]]
-    slope, offset = _logistic(evidence, np.array(toxic, float))
-    return ToxicityModel(*dictionaries(texts, toxic), slope, offset)
+    return ToxicityModel(*dictionaries(texts, toxic), _logistic(_features(evidence), np.array(toxic, float)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, both labels weighing the same."""
+def _logistic(rows: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method."""
     if not 0 < y.sum() < len(y):
-        return 0.0, (-5.0 if not y.any() else 5.0)
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-    rows, found = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-rows @ found))
-        slope = rows.T @ (weight * (y - p)) - ridge * found
-        curve = (rows * (weight * p * (1 - p))[:, None]).T @ rows + ridge * np.eye(2)
-        found = found + np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return max(0.0, float(found[0])), float(found[1])
+        return np.array([0.0, 0.0, 5.0 if y.any() else -5.0])
+    found = np.zeros(rows.shape[1])
+    for _ in range(100):
+        p = _curve(rows @ found)
+        slope = rows.T @ (y - p) - ridge * found
+        curve = (rows * (p * (1 - p))[:, None]).T @ rows + ridge * np.eye(len(found))
+        found = found + np.clip(np.linalg.solve(curve, slope), -1, 1)
+    return found
 
 
 def train(labelled: DataFrame, *, toxic_rows: int = 3000, ordinary_rows: int = 6000) -> ToxicityModel:
