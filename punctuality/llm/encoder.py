@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 #: Words remembered by one worker before it starts afresh, and the longest word remembered.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 400_000
 MEMO_CHARS = 64
+#: Texts whose words are held at once.
+TEXTS = 100
+
+#: Latin letters, then perhaps ASCII signs but the apostrophe, which a splitter of words parts from them.
+_PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class BatchEncoder:
     """Texts to token ids as little-endian unsigned integers.
 
     With ``by_word`` every distinct word (between ASCII spaces) is encoded once
-    and remembered.  That gives the ids of the whole text only where the
-    tokenizer never lets a token reach across a space, so leave it off for
-    vocabularies whose tokens carry their leading space.
+    and remembered, and plain words of Latin letters go straight to the
+    tokenizer's model.  That gives the ids of the whole text only where the
+    tokenizer drops white space and parts letters from other signs, so leave it
+    off for vocabularies whose tokens carry their leading space.
     """
 
     def __init__(self, tokenizer_file: str, by_word: bool = False):
@@ -28,30 +37,57 @@ class BatchEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = id_type(self.tokenizer.get_vocab_size(with_added_tokens=True))
+        self.code = self.dtype.char
         self.by_word = by_word
         self.memo: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {"": b""}
+        self.letters = self._letters() if by_word else {}
+
+    def _letters(self) -> dict[int, str]:
+        """What the tokenizer's normaliser and splitter make of each letter that they leave a single piece."""
+        found = {}
+        for code in (*range(65, 91), *range(97, 123), *range(0xC0, 0x250)):
+            normal = self.tokenizer.normalizer.normalize_str(chr(code)) if self.tokenizer.normalizer else chr(code)
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            found[code] = pieces[0][0] if len(pieces) == 1 and normal.isalpha() else " "
+        return found
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    def parts(self, texts: list[str | None]) -> list[list[bytes]]:
-        """The ids of each text, in pieces; a null text has none."""
-        if not self.by_word:
-            return [[x] for x in self._encode([t or "" for t in texts])]
-        words = [(t or "").split(" ") for t in texts]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        memo = self.memo
-        new = list(set(chain.from_iterable(words)) - memo.keys())
-        long = {}
-        for at in range(0, len(new), 10_000):
-            block = new[at : at + 10_000]
-            for word, ids in zip(block, self._encode(block), strict=True):
-                (memo if len(word) <= MEMO_CHARS else long)[word] = ids
-        if not long:
-            return [list(map(memo.__getitem__, w)) for w in words]
-        return [[memo[x] if x in memo else long[x] for x in w] for w in words]
+        return [array(self.code, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: set[str]) -> dict[str, bytes]:
+        """Encode new words; returns those too long to keep."""
+        memo, signs, split = self.memo, self.signs, self.tokenizer.model.tokenize
+        other, long = [], {}
+        for word in words:
+            plain = _PLAIN_WORD.fullmatch(word) if len(word) <= MEMO_CHARS else None
+            letters = plain[1].translate(self.letters) if plain else " "
+            if " " in letters:
+                other.append(word)
+                continue
+            if plain[2] not in signs:
+                if len(signs) > MEMO_WORDS:
+                    signs.clear()
+                signs[plain[2]] = self._encode([plain[2]])[0]
+            memo[word] = array(self.code, [t.id for t in split(letters)]).tobytes() + signs[plain[2]]
+        for word, ids in zip(other, self._encode(other), strict=True):
+            (memo if len(word) <= MEMO_CHARS else long)[word] = ids
+        return long
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text; a null text has none."""
+        for at in range(0, len(texts), TEXTS):
+            some = [t or "" for t in texts[at : at + TEXTS]]
+            if not self.by_word:
+                yield from self._encode(some)
+                continue
+            if len(self.memo) > MEMO_WORDS:
+                self.memo.clear()
+            split = [t.split(" ") for t in some]
+            long = self._remember(set(chain.from_iterable(split)) - self.memo.keys())
+            known = self.memo | long if long else self.memo
+            for words in split:
+                yield b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

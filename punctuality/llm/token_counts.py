@@ -23,7 +23,7 @@ def token_lengths(docs: DataFrame, tokenizer_file: str, *, by_word: bool = False
         encoder = shared_encoder(tokenizer_file, by_word)
         width = encoder.dtype.itemsize
         for batch in batches:
-            lengths = [sum(map(len, x)) // width for x in encoder.parts(batch.column("text").to_pylist())]
+            lengths = [len(x) // width for x in encoder.encode(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
 
     return docs.select("text").mapInArrow(counted, "n_tokens long")

@@ -69,8 +69,7 @@ def write_token_files(
         lengths, doc_ids = [], []
         for batch in batches:
             bodies = []
-            for parts in encoder.parts(batch.column("text").to_pylist()):
-                body = b"".join(parts)
+            for body in encoder.encode(batch.column("text").to_pylist()):
                 if dtype != encoder.dtype:
                     body = np.frombuffer(body, encoder.dtype).astype(dtype).tobytes()
                 bodies.append((body + end)[:-1])
