@@ -5,17 +5,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-
-#: Words remembered by one worker before it starts afresh, and the longest word remembered.
-MEMO_WORDS = 400_000
-MEMO_CHARS = 64
-#: Texts whose words are held at once.
-TEXTS = 100
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Latin letters, then perhaps ASCII signs but the apostrophe, which a splitter of words parts from them.
 _PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
@@ -24,8 +18,8 @@ _PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
 class BatchEncoder:
     """Texts to token ids as little-endian unsigned integers.
 
-    With ``by_word`` every distinct word (between ASCII spaces) is encoded once
-    and remembered, and plain words of Latin letters go straight to the
+    With ``by_word`` every distinct word (between ASCII spaces) of a batch is
+    encoded once, and plain words of Latin letters go straight to the
     tokenizer's model.  That gives the ids of the whole text only where the
     tokenizer drops white space and parts letters from other signs, so leave it
     off for vocabularies whose tokens carry their leading space.
@@ -39,8 +33,6 @@ class BatchEncoder:
         self.dtype = id_type(self.tokenizer.get_vocab_size(with_added_tokens=True))
         self.code = self.dtype.char
         self.by_word = by_word
-        self.memo: dict[str, bytes] = {}
-        self.signs: dict[str, bytes] = {"": b""}
         self.letters = self._letters() if by_word else {}
 
     def _letters(self) -> dict[int, str]:
@@ -55,44 +47,43 @@ class BatchEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.code, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _remember(self, words: set[str]) -> dict[str, bytes]:
-        """Encode new words; returns those too long to keep."""
-        memo, signs, split = self.memo, self.signs, self.tokenizer.model.tokenize
-        other, long = [], {}
-        for word in words:
-            plain = _PLAIN_WORD.fullmatch(word) if len(word) <= MEMO_CHARS else None
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        found, other, split = [b""] * len(words), [], self.tokenizer.model.tokenize
+        signs = {"": b""}
+        for at, word in enumerate(words):
+            plain = _PLAIN_WORD.fullmatch(word)
             letters = plain[1].translate(self.letters) if plain else " "
             if " " in letters:
-                other.append(word)
+                other.append(at)
                 continue
             if plain[2] not in signs:
-                if len(signs) > MEMO_WORDS:
-                    signs.clear()
                 signs[plain[2]] = self._encode([plain[2]])[0]
-            memo[word] = array(self.code, [t.id for t in split(letters)]).tobytes() + signs[plain[2]]
-        for word, ids in zip(other, self._encode(other), strict=True):
-            (memo if len(word) <= MEMO_CHARS else long)[word] = ids
-        return long
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text; a null text has none."""
-        for at in range(0, len(texts), TEXTS):
-            some = [t or "" for t in texts[at : at + TEXTS]]
-            if not self.by_word:
-                yield from self._encode(some)
-                continue
-            if len(self.memo) > MEMO_WORDS:
-                self.memo.clear()
-            split = [t.split(" ") for t in some]
-            long = self._remember(set(chain.from_iterable(split)) - self.memo.keys())
-            known = self.memo | long if long else self.memo
-            for words in split:
-                yield b"".join(map(known.__getitem__, words))
+            found[at] = array(self.code, [t.id for t in split(letters)]).tobytes() + signs[plain[2]]
+        for at, ids in zip(other, self._encode([words[at] for at in other]), strict=True):
+            found[at] = ids
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text starts and ends; a null text has none."""
+        texts = texts.fill_null("")
+        if self.by_word:
+            words = pc.split_pattern(texts, " ")
+            distinct = words.flatten().dictionary_encode()
+            codes = pa.array(self._encode_words(distinct.dictionary.to_pylist()), pa.binary()).take(distinct.indices)
+            starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+        else:
+            codes = pa.array(self._encode(texts.to_pylist()), pa.binary())
+            starts = np.arange(len(texts) + 1)
+        _, offsets, data = codes.buffers()
+        if not len(codes):
+            return np.empty(0, self.dtype), np.zeros(len(texts) + 1, np.int64)
+        places = np.frombuffer(offsets, np.int32, len(codes) + 1)[starts] // self.dtype.itemsize
+        return np.frombuffer(data or b"", self.dtype, int(places[-1])), places.astype(np.int64)
 
 
 @lru_cache(maxsize=2)
 def shared_encoder(tokenizer_file: str, by_word: bool) -> BatchEncoder:
-    """One encoder for all tasks that a worker process runs, so that they share its words."""
+    """One encoder for all tasks that a worker process runs, so that its file is read once."""
     return BatchEncoder(tokenizer_file, by_word)
 
 

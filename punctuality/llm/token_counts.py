@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,9 @@ def token_lengths(docs: DataFrame, tokenizer_file: str, *, by_word: bool = False
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_file, by_word)
-        width = encoder.dtype.itemsize
         for batch in batches:
-            lengths = [len(x) // width for x in encoder.encode(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
+            _, places = encoder.encode(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(np.diff(places))], ["n_tokens"])
 
     return docs.select("text").mapInArrow(counted, "n_tokens long")
 

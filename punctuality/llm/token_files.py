@@ -22,6 +22,7 @@ offsets end in a zero byte (their highest), which serves as that separator.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,12 @@ def write_token_files(
     end_id: int,
     *,
     by_word: bool = False,
-    shard_text_bytes: int = 64 << 20,
+    shard_text_bytes: int = 16 << 20,
 ) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) into token files in the new folder ``folder``.
 
     ``shard_text_bytes`` is the text that one shard holds on average; a shard
-    passes through a task's memory.  A null or empty text gives only the end
+    passes through a task's memory, so raise it only with the executors'.  A null or empty text gives only the end
     id.  Rows with equal ids are all kept, ordered by text; a null id comes
     first.  Other columns are ignored.  An empty table gives no shards.
     """
@@ -68,12 +69,10 @@ def write_token_files(
         shard, seq = TaskContext.get().partitionId(), 0
         lengths, doc_ids = [], []
         for batch in batches:
-            bodies = []
-            for body in encoder.encode(batch.column("text").to_pylist()):
-                if dtype != encoder.dtype:
-                    body = np.frombuffer(body, encoder.dtype).astype(dtype).tobytes()
-                bodies.append((body + end)[:-1])
-            lengths.append(np.array([(len(x) + 1) // dtype.itemsize for x in bodies], np.int64))
+            ids, places = encoder.encode(batch.column("text"))
+            ids = ids.astype(dtype, copy=False)
+            bodies = [(ids[a:b].tobytes() + end)[:-1] for a, b in pairwise(places.tolist())]
+            lengths.append(np.diff(places) + 1)
             doc_ids.append(batch.column("doc_id").fill_null(int(NULL_ID)).to_numpy(zero_copy_only=False))
             kind = f"tokens-u{dtype.itemsize}"
             yield _rows(shard, kind, range(seq, seq + len(bodies)), bodies)
@@ -159,7 +158,7 @@ def _documents(shard: pa.Table) -> pa.Table:
     tokens = np.frombuffer(files[kind], f"<u{kind[-1]}").astype("<u4")
     offsets, doc_ids = np.frombuffer(files["offsets"], "<i8"), np.frombuffer(files["doc_ids"], "<i8")[:-1]
     binary = pa.Array.from_buffers(
-        pa.large_binary(), len(doc_ids), [None, pa.py_buffer(offsets * 4), pa.py_buffer(tokens)]
+        pa.binary(), len(doc_ids), [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(tokens)]
     )
     return pa.table(
         {
@@ -167,6 +166,6 @@ def _documents(shard: pa.Table) -> pa.Table:
             "doc_id": pa.array(doc_ids, mask=doc_ids == NULL_ID),
             "offset": pa.array(offsets[:-1]),
             "n_tokens": pa.array(np.diff(offsets)),
-            "ids": binary.cast(pa.binary()),
+            "ids": binary,
         }
     )
