@@ -1,22 +1,23 @@
 """Token files: flat arrays of token ids that a training job maps into memory.
 
-A folder of token files has, for every shard of the corpus,
+A folder of token files has one file per shard of the corpus, ``files/shard=<n>/part-*``:
 
-* ``tokens``: the ids of its documents one after another, each document closed
-  by the end id, as little-endian unsigned integers (16 bits where the
-  vocabulary allows, else 32);
-* ``offsets``: one little-endian 64-bit integer per document, the position of
-  its first id within the shard, and a last one with the shard's length;
-* ``doc_ids``: the documents' ids as 64-bit integers, and a closing zero;
+* the ids of its documents one after another, each document closed by the end
+  id, as little-endian unsigned integers (16 bits where the vocabulary allows,
+  else 32);
+* one 64-bit integer per document, the position of its first id within the
+  shard, and a last one with the number of ids;
+* the documents' own ids as 64-bit integers;
+* the bytes of a token id, and the number of documents, 64 bits each;
 
-and one Parquet table ``shards`` with each shard's length and its ``base``: the
-number of ids in all shards before it.  Shards follow the order of the ids, and
-so do the documents within a shard, so ``base + offset`` is a document's place
-in the whole corpus.
+and one Parquet table ``shards`` with each shard's ``n_docs``, ``n_tokens`` and
+``base``: the number of ids in all shards before it.  Shards follow the order of
+the document ids, and so do the documents within a shard, so ``base`` plus a
+document's position is its place in the whole corpus.
 
 Spark's text writer stores the arrays, so any file system that Spark writes to
-will do.  It ends every row with a separator of one byte or more.  Ids and
-offsets end in a zero byte (their highest), which serves as that separator.
+will do.  It ends every row with a separator of one byte or more.  Token ids and
+counts end in a zero byte (their highest), which serves as that separator.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from punctuality.llm.encoder import shared_encoder
 
-#: A null document id in ``doc_ids``.
+#: A null document id.
 NULL_ID = np.iinfo(np.int64).min
 
 
@@ -74,26 +75,24 @@ def write_token_files(
             bodies = [(ids[a:b].tobytes() + end)[:-1] for a, b in pairwise(places.tolist())]
             lengths.append(np.diff(places) + 1)
             doc_ids.append(batch.column("doc_id").fill_null(int(NULL_ID)).to_numpy(zero_copy_only=False))
-            kind = f"tokens-u{dtype.itemsize}"
-            yield _rows(shard, kind, range(seq, seq + len(bodies)), bodies)
+            yield _rows(shard, range(seq, seq + len(bodies)), bodies)
             seq += len(bodies)
         if seq:
-            offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype("<i8")
-            closed = np.concatenate([*doc_ids, [0]]).astype("<i8")
-            yield _rows(shard, "offsets", [0], [offsets.tobytes()[:-1]])
-            yield _rows(shard, "doc_ids", [0], [closed.tobytes()[:-1]])
+            tail = np.concatenate([[0], np.cumsum(np.concatenate(lengths)), *doc_ids, [dtype.itemsize, seq]])
+            yield _rows(shard, [seq], [tail.astype("<i8").tobytes()[:-1]])
 
     (
-        ordered.mapInArrow(encoded, "shard int, kind string, seq long, body binary")
-        .sortWithinPartitions("shard", "kind", "seq")
-        .select("shard", "kind", F.col("body").cast("string").alias("body"))
-        .write.partitionBy("shard", "kind")
+        ordered.mapInArrow(encoded, "shard int, seq long, body binary")
+        .sortWithinPartitions("shard", "seq")
+        .select("shard", F.col("body").cast("string").alias("body"))
+        .write.partitionBy("shard")
         .option("lineSep", "\0")
         .text(f"{folder}/files")
     )
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     (
-        _files(docs.sparkSession, folder, "offsets")
+        _files(docs.sparkSession, folder)
+        .select("shard", "length", F.substring("content", -16, 16).alias("end"))
         .mapInArrow(_lengths, "shard int, n_docs long, n_tokens long")
         .withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
         .write.parquet(f"{folder}/shards")
@@ -106,7 +105,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` holds the ids, the end id included, as little-endian unsigned
     32-bit integers.
     """
-    documents = _files(spark, folder).groupBy("shard").applyInArrow(
+    documents = _files(spark, folder).select("shard", "content").mapInArrow(
         _documents, "shard int, doc_id long, offset long, n_tokens long, ids binary"
     )
     bases = spark.read.parquet(f"{folder}/shards").select("shard", "base")
@@ -115,57 +114,41 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _rows(shard: int, kind: str, seq, bodies: list[bytes]) -> pa.RecordBatch:
-    n = len(bodies)
-    columns = [
-        pa.array([shard] * n, pa.int32()),
-        pa.array([kind] * n, pa.string()),
-        pa.array(seq, pa.int64()),
-        pa.array(bodies, pa.binary()),
-    ]
-    return pa.RecordBatch.from_arrays(columns, ["shard", "kind", "seq", "body"])
-
-
-def _files(spark: SparkSession, folder: str, kind: str = "") -> DataFrame:
-    """``shard``, ``kind`` and ``content`` of the files (of one kind)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if kind:
-        files = files.option("pathGlobFilter", "part-*")
-    named = files.load(f"{folder}/files").select(
-        F.regexp_extract("path", "/shard=([0-9]+)/", 1).cast("int").alias("shard"),
-        F.regexp_extract("path", "/kind=([^/]+)/", 1).alias("kind"),
-        "content",
-    )
-    return named.where(F.col("kind") == kind) if kind else named.where("kind <> ''")
+def _rows(shard: int, seq, bodies: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array([shard] * len(bodies), pa.int32()), pa.array(seq, pa.int64()), pa.array(bodies, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "seq", "body"])
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """``shard``, ``length`` and ``content`` of every file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
+    shard = F.regexp_extract("path", "/shard=([0-9]+)/", 1).cast("int").alias("shard")
+    return files.load(f"{folder}/files").select(shard, "length", "content")
 
 
 def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.frombuffer(x.as_buffer(), "<i8") for x in batch.column("content")]
+        width, n_docs = np.array([np.frombuffer(x.as_buffer(), "<i8") for x in batch.column("end")]).reshape(-1, 2).T
+        n_tokens = (batch.column("length").to_numpy() - 8 * (2 * n_docs + 3)) // width
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("shard"),
-                pa.array([len(x) - 1 for x in found], pa.int64()),
-                pa.array([int(x[-1]) for x in found], pa.int64()),
-            ],
-            ["shard", "n_docs", "n_tokens"],
+            [batch.column("shard"), pa.array(n_docs), pa.array(n_tokens)], ["shard", "n_docs", "n_tokens"]
         )
 
 
-def _documents(shard: pa.Table) -> pa.Table:
-    files = {k.as_py(): v.as_buffer() for k, v in zip(shard["kind"], shard["content"], strict=True)}
-    kind = next(k for k in files if k.startswith("tokens-u"))
-    tokens = np.frombuffer(files[kind], f"<u{kind[-1]}").astype("<u4")
-    offsets, doc_ids = np.frombuffer(files["offsets"], "<i8"), np.frombuffer(files["doc_ids"], "<i8")[:-1]
-    binary = pa.Array.from_buffers(
-        pa.binary(), len(doc_ids), [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(tokens)]
-    )
-    return pa.table(
-        {
-            "shard": pa.array(np.full(len(doc_ids), shard["shard"][0].as_py(), np.int32)),
-            "doc_id": pa.array(doc_ids, mask=doc_ids == NULL_ID),
-            "offset": pa.array(offsets[:-1]),
-            "n_tokens": pa.array(np.diff(offsets)),
-            "ids": binary,
-        }
-    )
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, content in zip(batch.column("shard"), batch.column("content"), strict=True):
+            file = memoryview(content.as_buffer())
+            width, n_docs = np.frombuffer(file[-16:], "<i8").tolist()
+            tail = np.frombuffer(file[-8 * (2 * n_docs + 3) :], "<i8")
+            offsets, doc_ids = tail[: n_docs + 1], tail[n_docs + 1 : -2]
+            tokens = np.frombuffer(file, f"<u{width}", int(offsets[-1]))
+            places = pa.py_buffer((offsets * 4).astype(np.int32))
+            columns = [
+                pa.array(np.full(n_docs, shard.as_py(), np.int32)),
+                pa.array(doc_ids.copy(), mask=doc_ids == NULL_ID),
+                pa.array(offsets[:-1].copy()),
+                pa.array(np.diff(offsets)),
+                pa.Array.from_buffers(pa.binary(), n_docs, [None, places, pa.py_buffer(tokens.astype("<u4"))]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "offset", "n_tokens", "ids"])
