@@ -57,13 +57,7 @@ def file_line_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many candidate line hashes are broadcast to pick out the lines
-# that may repeat (8 bytes each, so at most a few tens of megabytes); beyond
-# it the lines are grouped by their text directly.
-BROADCAST_CANDIDATES = 2_000_000
-
-
-def repeated_flight_lines(lines: DataFrame, broadcast_limit: int = BROADCAST_CANDIDATES) -> DataFrame:
+def repeated_flight_lines(lines: DataFrame) -> DataFrame:
     """Non-header line texts delivered two or more times, compared as exact text.
 
     ``n_copies`` counts the rows, ``first_line_id`` is the smallest line id and
@@ -71,9 +65,10 @@ def repeated_flight_lines(lines: DataFrame, broadcast_limit: int = BROADCAST_CAN
 
     Grouping by the text would shuffle every line.  A first aggregation over a
     64-bit hash of each line shuffles 16 bytes per line and finds the hashes
-    seen twice or more.  When those candidates are few enough to broadcast,
-    only the lines with a candidate hash reach the grouping by text, which
-    stays exact: lines that merely share a hash fall apart there.
+    seen twice or more.  Only lines with such a hash reach the grouping by hash
+    and text, which stays exact: lines that merely share a hash fall apart
+    there.  When Spark does not broadcast the hashes, the grouping reuses the
+    partitioning of the join, so texts are shuffled once.
     """
     data = drop_flight_header(lines).select(
         "line_id", "src_file", "value", F.xxhash64("value").alias("line_hash")
@@ -81,16 +76,16 @@ def repeated_flight_lines(lines: DataFrame, broadcast_limit: int = BROADCAST_CAN
     candidates = (
         data.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("line_hash")
     )
-    if candidates.count() <= broadcast_limit:
-        data = data.join(F.broadcast(candidates), "line_hash", "left_semi")
     return (
-        data.groupBy("value")
+        data.join(candidates, "line_hash", "left_semi")
+        .groupBy("line_hash", "value")
         .agg(
             F.count(F.lit(1)).alias("n_copies"),
             F.min("line_id").alias("first_line_id"),
             F.count_distinct("src_file").alias("n_files"),
         )
         .where(F.col("n_copies") >= 2)
+        .drop("line_hash")
     )
 
 

@@ -1,22 +1,22 @@
 """A stored route statistics table that applies each load batch exactly once.
 
-The store keeps, per version, the whole route statistics table and the set
-of load batches applied so far.  Applying input batches:
+The store keeps, per version, the whole route statistics table and the keys
+of the batch rows that the version added.  Applying input batches:
 
-1. read the latest committed version (statistics and applied batch ids);
-2. keep the input rows of batches not yet applied, one row per
+1. read the latest committed statistics and the keys of all applied rows;
+2. keep the input rows not yet applied, one row per
    ``(batch_id, origin_id, dest_id)`` (stored copies count once);
 3. merge their statistics into the current table (max of maxima, sums);
-4. write the new table and the new applied set as a new version, then commit
-   it in the commit log.
+4. write the new table and the new keys as a new version, then commit it in
+   the commit log.
 
 A run stopped before the commit leaves nothing visible; its rerun starts
 from the same committed version and reaches the same table.  A rerun over
 batches already applied finds nothing new and commits nothing.  Old
 versions stay readable; nothing is deleted.  One writer at a time.
 
-Sizes: the statistics table has one row per route and the applied set one
-row per batch, both independent of the number of flights.
+Sizes: the statistics table has one row per route and the keys one row per
+batch and route, both independent of the number of flights.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from punctuality.sources.commits import CommitLog, new_attempt
 STATS_SCHEMA = (
     "origin_id int, dest_id int, max_delay double, n_flights bigint, n_delayed bigint, n_cancelled bigint"
 )
-APPLIED_SCHEMA = "batch_id bigint"
+APPLIED_SCHEMA = "batch_id bigint, origin_id int, dest_id int"
 BATCH_ROW_KEY = ("batch_id", *ROUTE)
 
 
@@ -41,17 +41,14 @@ class RouteStatsStore:
         self.spark = spark
         self.log = CommitLog(spark, store_dir)
 
-    def _state(self, latest: tuple[int, str] | None) -> tuple[DataFrame, DataFrame]:
+    def _stats(self, latest: tuple[int, str] | None) -> DataFrame:
         if latest is None:
-            return (
-                self.spark.createDataFrame([], STATS_SCHEMA),
-                self.spark.createDataFrame([], APPLIED_SCHEMA),
-            )
-        key, attempt = latest
-        return (
-            self.log.read_part("stats", STATS_SCHEMA, key, attempt),
-            self.log.read_part("applied", APPLIED_SCHEMA, key, attempt),
-        )
+            return self.spark.createDataFrame([], STATS_SCHEMA)
+        return self.log.read_part("stats", STATS_SCHEMA, *latest)
+
+    def _applied(self) -> DataFrame:
+        """The keys of all applied batch rows; each version stores only those that it added."""
+        return self.log.committed("applied", APPLIED_SCHEMA).select(*BATCH_ROW_KEY)
 
     def version(self) -> int:
         """The latest committed version; 0 for an empty store."""
@@ -60,35 +57,34 @@ class RouteStatsStore:
 
     def table(self) -> DataFrame:
         """The route statistics as of the latest committed version."""
-        return self._state(self.log.latest())[0]
+        return self._stats(self.log.latest())
 
     def applied_batches(self) -> DataFrame:
         """Batch ids applied up to the latest committed version."""
-        return self._state(self.log.latest())[1]
+        return self._applied().select("batch_id").distinct()
 
     def apply(self, batches: DataFrame) -> int:
-        """Fold the not yet applied batches of ``batches`` into the store.
+        """Fold the not yet applied rows of ``batches`` into the store.
 
-        Returns the committed version after the call, unchanged when no batch
-        was new.
+        A row counts once by its batch and route, in whichever run it arrives.
+        Returns the committed version after the call, unchanged when no row was
+        new.
         """
         latest = self.log.latest()
         version = 0 if latest is None else latest[0]
-        table, applied = self._state(latest)
         fresh = (
-            batches.join(applied, "batch_id", "left_anti")
+            batches.join(self._applied(), list(BATCH_ROW_KEY), "left_anti")
             .dropDuplicates(list(BATCH_ROW_KEY))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
-            fresh_ids = fresh.select("batch_id").distinct()
-            if fresh_ids.isEmpty():
+            if fresh.isEmpty():
                 return version
             attempt = new_attempt()
-            merge_route_stats(table, fresh).write.mode("errorifexists").parquet(
+            merge_route_stats(self._stats(latest), fresh).write.mode("errorifexists").parquet(
                 self.log.part_path("stats", version + 1, attempt)
             )
-            applied.unionByName(fresh_ids).distinct().write.mode("errorifexists").parquet(
+            fresh.select(*BATCH_ROW_KEY).write.mode("errorifexists").parquet(
                 self.log.part_path("applied", version + 1, attempt)
             )
             self.log.commit(version + 1, attempt)

@@ -26,7 +26,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punctuality.sources.paths import exists, list_names
@@ -129,10 +128,17 @@ class CommitLog:
         return f"{self.table_dir}/{part}/key={key}/attempt={attempt}"
 
     def commit(self, key: int, attempt: str) -> None:
-        """Record that ``attempt`` holds the data of ``key``; snapshot the log after a full block."""
+        """Record that ``attempt`` holds the data of ``key``; snapshot the log after a full block.
+
+        Raises ``RuntimeError`` when another attempt holds the key, as when two
+        writers work on one table.
+        """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(key, attempt, now)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._block_dir(key // self.compact_every))
+        holder = self.attempt_of(key)
+        if holder != attempt:
+            raise RuntimeError(f"{self.table_dir}: {key} is held by another attempt, {holder}, not by {attempt}")
         if key % self.compact_every == self.compact_every - 1:
             rows = [(k, a, t) for k, a, t in self._all_rows()]
             snapshot = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
@@ -142,23 +148,22 @@ class CommitLog:
         return [(r["key"], r["attempt"], r["committed_at"]) for r in self._log_rows()]
 
     def read_part(self, part: str, schema: StructType | str, key: int, attempt: str) -> DataFrame:
-        """The rows of one committed attempt of ``part``."""
-        return read_or_empty(self.spark, schema, self.part_path(part, key, attempt))
+        """The rows of one committed attempt of ``part``; fails if they are missing."""
+        return self.spark.read.schema(schema).parquet(self.part_path(part, key, attempt))
 
     def committed(
-        self, part: str, schema: StructType | str, attempts: list[str] | None = None
+        self, part: str, schema: StructType | str, entries: dict[int, str] | None = None
     ) -> DataFrame:
         """Rows of ``part`` over the committed attempts (default: all of them), with ``key``.
 
-        The attempts become a filter on the ``attempt`` partition column, so
-        the scan lists every attempt folder but reads only the committed ones.
+        Each attempt is read by its own path, so uncommitted ones are never
+        listed, and a committed one that is missing fails the read.
         """
-        if attempts is None:
-            attempts = list(self.entries().values())
+        if entries is None:
+            entries = self.entries()
         base = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         full = StructType(list(base.fields) + list(StructType.fromDDL(PARTITION_SCHEMA).fields))
-        if not attempts:
+        if not entries:
             return self.spark.createDataFrame([], full).drop("attempt")
-        root = f"{self.table_dir}/{part}"
-        data = read_or_empty(self.spark, full, root, basePath=root)
-        return data.where(F.col("attempt").isin(attempts)).drop("attempt")
+        paths = [self.part_path(part, key, attempt) for key, attempt in sorted(entries.items())]
+        return self.spark.read.schema(full).option("basePath", f"{self.table_dir}/{part}").parquet(*paths).drop("attempt")

@@ -1,42 +1,45 @@
-"""Asking the Hadoop file system about a path (works for HDFS, object stores and local files)."""
+"""Asking the Hadoop file system about a path (works for HDFS, object stores and local files).
+
+A remote session has no JVM gateway and cannot ask; the answer is then unknown.
+Any other error, such as a file system that fails to answer, is raised.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
-def _status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
+def _located(spark: SparkSession, path: str):
+    """The path's file system and the path in it; None without a JVM gateway."""
+    try:
+        context = spark.sparkContext
+        jvm, configuration = context._jvm, context._jsc.hadoopConfiguration()
+    except (PySparkException, AttributeError):
+        return None
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool | None:
-    """Whether ``path`` exists; None when the session cannot ask (no JVM gateway)."""
-    try:
-        return _status(spark, path) is not None
-    except Exception:  # a remote session has no JVM gateway
-        return None
+    """Whether ``path`` exists; None when the session cannot ask."""
+    located = _located(spark, path)
+    return None if located is None else located[0].exists(located[1])
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file (False when unknown)."""
-    try:
-        status = _status(spark, path)
-    except Exception:  # a remote session has no JVM gateway
+    located = _located(spark, path)
+    if located is None or not located[0].exists(located[1]):
         return False
-    return bool(status is not None and status.isFile())
+    return located[0].getFileStatus(located[1]).isFile()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str] | None:
     """Names of the entries directly below ``path`` ([] if it is missing); None when unknown."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path):
-            return []
-        return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    except Exception:  # a remote session has no JVM gateway
+    located = _located(spark, path)
+    if located is None:
         return None
+    if not located[0].exists(located[1]):
+        return []
+    return [status.getPath().getName() for status in located[0].listStatus(located[1])]

@@ -49,11 +49,6 @@ STATS_SCHEMA = (
     "origin_id int, dest_id int, max_delay double, n_flights bigint, n_delayed bigint, n_cancelled bigint"
 )
 
-# A micro-batch with at most this many distinct messages is broadcast to probe
-# the committed message ids, so the ever-growing table of committed ids is only
-# scanned, never shuffled.  Larger micro-batches use a shuffle anti-join.
-BROADCAST_BATCH_ROWS = 2_000_000
-
 FLIGHT_TABLE_COLUMNS = ("msg_id", "received_at", *FLIGHT_COLUMNS)
 QUARANTINE_COLUMNS = ("msg_id", "received_at", "value", "fault")
 
@@ -191,7 +186,7 @@ class IngestedFeed:
             return self.spark.createDataFrame([], STATS_SCHEMA)
         return self._stats_at(*latest, earlier=None)
 
-    def _stats_at(self, key: int, attempt: str, earlier: list[str] | None) -> DataFrame:
+    def _stats_at(self, key: int, attempt: str, earlier: dict[int, str] | None) -> DataFrame:
         path = self.log.part_path("stats", key, attempt)
         if exists(self.spark, path) is not False:
             return self.log.read_part("stats", STATS_SCHEMA, key, attempt)
@@ -199,7 +194,7 @@ class IngestedFeed:
         flights = self.log.committed("flights", FLIGHTS_SCHEMA, earlier)
         return route_stats(flights)
 
-    def _seen_ids(self, attempts: list[str]) -> DataFrame:
+    def _seen_ids(self, attempts: dict[int, str]) -> DataFrame:
         flights = self.log.committed("flights", FLIGHTS_SCHEMA, attempts).select("msg_id")
         faults = self.log.committed("quarantine", QUARANTINE_SCHEMA, attempts).select("msg_id")
         return flights.unionByName(faults)
@@ -209,20 +204,18 @@ class IngestedFeed:
         entries = self.log.entries()
         if batch_id in entries:
             return
-        earlier_keys = sorted(key for key in entries if key < batch_id)
-        earlier = [entries[key] for key in earlier_keys]
+        earlier = {key: attempt for key, attempt in sorted(entries.items()) if key < batch_id}
         classified = classify(batch)
         flights = first_flights(classified).persist(StorageLevel.MEMORY_AND_DISK)
         faults = first_faults(classified).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if earlier:
                 ids = flights.select("msg_id").unionByName(faults.select("msg_id"))
-                n_ids, lo, hi = ids.agg(F.count(F.lit(1)), F.min("msg_id"), F.max("msg_id")).first()
+                lo, hi = ids.agg(F.min("msg_id"), F.max("msg_id")).first()
                 # The batch's id range is pushed to the Parquet scan, whose
                 # min/max statistics skip committed row groups outside it.
                 seen = self._seen_ids(earlier).where(F.col("msg_id").between(lo, hi))
-                if n_ids <= BROADCAST_BATCH_ROWS:
-                    seen = seen.join(F.broadcast(ids), "msg_id", "left_semi")
+                seen = seen.join(ids, "msg_id", "left_semi")
                 new_flights = flights.join(seen, "msg_id", "left_anti")
                 new_faults = faults.join(seen, "msg_id", "left_anti")
             else:
@@ -237,7 +230,7 @@ class IngestedFeed:
                 written = self.spark.read.schema(FLIGHTS_SCHEMA).parquet(flights_path)
                 parts = [route_stats(written)]
                 if earlier:
-                    parts.append(self._stats_at(earlier_keys[-1], earlier[-1], earlier))
+                    parts.append(self._stats_at(max(earlier), earlier[max(earlier)], earlier))
                 merge_route_stats(*parts).write.mode("errorifexists").parquet(
                     self.log.part_path("stats", batch_id, attempt)
                 )

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from punctuality.sources import paths
 from punctuality.sources.commits import CommitLog
+from punctuality.sources.sinks import checked_work_area
 
 
 def test_entries_survive_snapshots(spark, scratch):
     log = CommitLog(spark, os.path.join(scratch, "table"), compact_every=3)
     for key in range(10):
         log.commit(key, f"a{key}")
-    log.commit(4, "a_late")  # a replayed commit of key 4 does not replace the first
+    with pytest.raises(RuntimeError):
+        log.commit(4, "a_late")  # a second commit of key 4 does not replace the first
     snapshots = sorted(os.listdir(os.path.join(scratch, "table", "_compacted")))
     assert [name.split(".")[0] for name in snapshots] == ["upto=2", "upto=5", "upto=8"]
     assert log.entries() == {key: f"a{key}" for key in range(10)}
@@ -27,3 +33,41 @@ def test_incomplete_snapshot_is_ignored(spark, scratch):
     os.makedirs(os.path.join(table, "_compacted", "upto=5.stopped"))
     assert log.entries() == {key: f"a{key}" for key in range(4)}
     assert log.attempt_of(3) == "a3" and log.attempt_of(7) is None
+
+
+def test_a_missing_committed_part_fails(spark, scratch):
+    log = CommitLog(spark, f"{scratch}/t")
+    log.commit(0, "a0")
+    with pytest.raises(AnalysisException):
+        log.read_part("rows", "x int", 0, "a0").count()
+    with pytest.raises(AnalysisException):
+        log.committed("rows", "x int").count()
+
+
+def test_a_second_writer_of_a_key_fails(spark, scratch):
+    CommitLog(spark, f"{scratch}/t").commit(0, "a0")
+    with pytest.raises(RuntimeError, match="held by another attempt"):
+        CommitLog(spark, f"{scratch}/t").commit(0, "b0")
+
+
+def test_a_file_system_error_is_not_an_empty_log(spark, scratch, monkeypatch):
+    log = CommitLog(spark, f"{scratch}/t")
+    log.commit(0, "a0")
+    located = paths._located
+
+    class Failing:
+        def exists(self, path):
+            raise OSError("made up for the test")
+
+    monkeypatch.setattr(paths, "_located", lambda session, path: (Failing(), located(session, path)[1]))
+    with pytest.raises(OSError):
+        log.entries()
+    monkeypatch.undo()
+    assert log.entries() == {0: "a0"}
+
+
+def test_work_area_must_be_shared():
+    assert checked_work_area("file:/tmp/x", "local[4]") == "file:/tmp/x"
+    assert checked_work_area("hdfs://n/tmp/x", "yarn") == "hdfs://n/tmp/x"
+    with pytest.raises(RuntimeError, match="no shared work area"):
+        checked_work_area("file:/tmp/x", "spark://host:7077")

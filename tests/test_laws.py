@@ -113,14 +113,19 @@ def test_results_and_failures_do_not_depend_on_ansi_mode(spark, sf001, scratch):
         spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
-def test_repeated_lines_agree_with_and_without_the_hash_prefilter(spark, sf001):
+def test_repeated_lines_agree_with_and_without_broadcasts(spark, sf001):
     from punctuality.operators.audit import repeated_flight_lines
 
     lines = tables.flight_lines(spark, sf001)
     cols = ["value", "n_copies", "first_line_id", "n_files"]
-    with_prefilter = _rows(repeated_flight_lines(lines), cols)
-    assert with_prefilter
-    assert _rows(repeated_flight_lines(lines, broadcast_limit=-1), cols) == with_prefilter
+    broadcast = _rows(repeated_flight_lines(lines), cols)
+    assert broadcast
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _rows(repeated_flight_lines(lines), cols) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
 
 def test_lateness_threshold_is_monotone(spark, sf001):

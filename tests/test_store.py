@@ -57,3 +57,16 @@ def test_uncommitted_attempt_is_invisible(spark, data_dir, scratch):
     assert _rows(store.table()) == committed
     store.apply(batches)
     assert _rows(store.table()) == _rows(_expected(batches))
+
+
+def test_rows_of_an_applied_batch_that_arrive_later_count(spark, scratch):
+    schema = (
+        "batch_id bigint, origin_id int, dest_id int, max_delay double, "
+        "n_flights bigint, n_delayed bigint, n_cancelled bigint"
+    )
+    store = RouteStatsStore(spark, os.path.join(scratch, "store"))
+    first, later = (1, 1, 2, 5.0, 4, 1, 0), (1, 3, 4, None, 7, 2, 1)
+    assert store.apply(spark.createDataFrame([first, first], schema)) == 1
+    assert store.apply(spark.createDataFrame([first, later, later, (2, 1, 2, 9.0, 1, 1, 0)], schema)) == 2
+    assert _rows(store.table()) == normalized([(1, 2, 9.0, 5, 2, 0), (3, 4, None, 7, 2, 1)])
+    assert store.apply(spark.createDataFrame([later, first], schema)) == 2
