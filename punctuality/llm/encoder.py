@@ -11,6 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Texts encoded at once: more share more words, and take more memory.
+TEXTS = 4000
+
 #: Latin letters, then perhaps ASCII signs but the apostrophe, which a splitter of words parts from them.
 _PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -65,7 +68,15 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts and ends; a null text has none."""
-        texts = texts.fill_null("")
+        ids, places = [np.empty(0, self.dtype)], [np.zeros(1, np.int64)]
+        for at in range(0, len(texts), TEXTS):
+            own, ends = self._encode_some(texts.slice(at, TEXTS).fill_null(""))
+            ids.append(own.copy())
+            places.append(ends[1:] + places[-1][-1])
+        pa.default_memory_pool().release_unused()  # Spark's JVM needs the room between batches
+        return np.concatenate(ids), np.concatenate(places)
+
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.by_word:
             words = pc.split_pattern(texts, " ")
             distinct = words.flatten().dictionary_encode()
@@ -75,8 +86,6 @@ class BatchEncoder:
             codes = pa.array(self._encode(texts.to_pylist()), pa.binary())
             starts = np.arange(len(texts) + 1)
         _, offsets, data = codes.buffers()
-        if not len(codes):
-            return np.empty(0, self.dtype), np.zeros(len(texts) + 1, np.int64)
         places = np.frombuffer(offsets, np.int32, len(codes) + 1)[starts] // self.dtype.itemsize
         return np.frombuffer(data or b"", self.dtype, int(places[-1])), places.astype(np.int64)
 
