@@ -48,7 +48,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Write the token files; per document, its place and length in them."""
     folder = fresh_folder(spark, "corpus")
     token_files.write_token_files(docs, folder, tokenizer_file(), END_ID, by_word=True)
-    return token_files.read_token_files(spark, folder).drop("ids")
+    return token_files.read_token_files(spark, folder, ids=False).drop("ids")
 
 
 STAGES = [

@@ -23,6 +23,7 @@ counts end in a zero byte (their highest), which serves as that separator.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -57,7 +58,7 @@ def write_token_files(
     shards = max(1, -(-size // shard_text_bytes))
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(shards, "doc_id", "text")
+        .repartitionByRange(shards, "doc_id")  # not by text: samples of the key go to the driver
         .sortWithinPartitions("doc_id", "text")
     )
 
@@ -99,14 +100,14 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, *, ids: bool = True) -> DataFrame:
     """The documents of token files: ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``.
 
     ``ids`` holds the ids, the end id included, as little-endian unsigned
-    32-bit integers.
+    32-bit integers; without ``ids`` it is null.
     """
     documents = _files(spark, folder).select("shard", "content").mapInArrow(
-        _documents, "shard int, doc_id long, offset long, n_tokens long, ids binary"
+        partial(_documents, ids), "shard int, doc_id long, offset long, n_tokens long, ids binary"
     )
     bases = spark.read.parquet(f"{folder}/shards").select("shard", "base")
     return documents.join(bases, "shard").select(
@@ -135,20 +136,23 @@ def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, content in zip(batch.column("shard"), batch.column("content"), strict=True):
             file = memoryview(content.as_buffer())
             width, n_docs = np.frombuffer(file[-16:], "<i8").tolist()
             tail = np.frombuffer(file[-8 * (2 * n_docs + 3) :], "<i8")
             offsets, doc_ids = tail[: n_docs + 1], tail[n_docs + 1 : -2]
-            tokens = np.frombuffer(file, f"<u{width}", int(offsets[-1]))
-            places = pa.py_buffer((offsets * 4).astype(np.int32))
+            ids = pa.nulls(n_docs, pa.binary())
+            if with_ids:
+                tokens = np.frombuffer(file, f"<u{width}", int(offsets[-1])).astype("<u4")
+                places = (offsets * 4).astype(np.int32)
+                ids = pa.Array.from_buffers(pa.binary(), n_docs, [None, pa.py_buffer(places), pa.py_buffer(tokens)])
             columns = [
                 pa.array(np.full(n_docs, shard.as_py(), np.int32)),
                 pa.array(doc_ids.copy(), mask=doc_ids == NULL_ID),
                 pa.array(offsets[:-1].copy()),
                 pa.array(np.diff(offsets)),
-                pa.Array.from_buffers(pa.binary(), n_docs, [None, places, pa.py_buffer(tokens.astype("<u4"))]),
+                ids,
             ]
             yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "offset", "n_tokens", "ids"])
