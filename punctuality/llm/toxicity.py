@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -142,14 +142,12 @@ def train(labelled: DataFrame, *, toxic_rows: int = 3000, ordinary_rows: int = 6
     Rows without text or label are left out.
     """
     usable = labelled.where("text is not null and toxic in (0, 1)")
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("doc_id", "toxic")
-        .withColumn("rank", F.row_number().over(by_hash))
-        .where(F.col("rank") <= F.when(F.col("toxic") == 1, toxic_rows).otherwise(ordinary_rows))
-        .select("doc_id")
-        .distinct()
-    )
+    by_hash = F.xxhash64("doc_id"), F.col("doc_id")
+    first = [
+        usable.where(F.col("toxic") == label).select("doc_id").orderBy(*by_hash).limit(rows)
+        for label, rows in ((1, toxic_rows), (0, ordinary_rows))
+    ]
+    chosen = first[0].union(first[1]).distinct()
     rows = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.xxhash64("doc_id"), "text", "toxic").collect()
     rows.sort()
     return fit([r[1] for r in rows], [r[2] for r in rows])
