@@ -172,8 +172,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     asked = blocks.mapInArrow(thresholds, _PACKED + ", least binary, lowest double")
     asked = asked.select([F.col(c).alias(f"q_{c}") for c in asked.columns])
-    # Every query block meets every bucket that is long enough for one of its queries.
-    pairs = buckets.join(asked, (F.col("dims") == F.col("q_dims")) & (F.col("longest") * (1 + SLACK) >= F.col("q_lowest")))
+    # Every query block meets every bucket that is long enough for one of its queries.  Buckets are dealt
+    # over all tasks and each task gets the query blocks, since most vectors share one dimension.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = buckets.withColumn("place", F.col("dims").cast("long") * tasks + F.pmod(F.xxhash64("ids"), F.lit(tasks)))
+    copies = asked.withColumn("q_task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    copies = copies.withColumn("q_place", F.col("q_dims").cast("long") * tasks + F.col("q_task")).drop("q_task")
+    pairs = dealt.repartition(tasks, "place").join(
+        copies.repartition(tasks, "q_place"),
+        (F.col("place") == F.col("q_place")) & (F.col("longest") * (1 + SLACK) >= F.col("q_lowest")),
+    )
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
