@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctuality.llm.encoder import shared_encoder
+from punctuality.llm.storage import stored
 
 
 def token_lengths(docs: DataFrame, tokenizer_file: str, *, by_word: bool = False) -> DataFrame:
@@ -40,7 +41,8 @@ def length_histogram(lengths: DataFrame, block: int = 1024) -> DataFrame:
     Lengths are summed in blocks first, so no task sorts all of them.  An empty
     table gives no rows.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    # Stored, because two branches read it and each would encode all texts again.
+    counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "token_lengths")
     counts = counts.withColumn("block", F.floor(F.col("n_tokens") / block))
     tokens = F.col("n_docs") * F.col("n_tokens")
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
