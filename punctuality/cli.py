@@ -7,6 +7,8 @@
 ``report`` reads flight and airport text files and writes the report's text
 part files to a new folder.  ``job`` runs one function of
 :mod:`punctuality.plans.jobs` and writes its result as a new Parquet table.
+A job that stores its own tables stores them in ``--out``; the statistics store
+and the feed streams go on from what an earlier run left there.
 """
 
 from __future__ import annotations
@@ -48,7 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         report.write_report_from_text_files(spark, args.flights, args.airports, args.out, args.sep)
     else:
-        write_table(getattr(jobs, args.name)(spark, args.tables), args.out)
+        job = getattr(jobs, args.name)
+        own = [p for p in inspect.signature(job).parameters if p in ("output_dir", "store_dir")]
+        if own:
+            job(spark, args.tables, **{own[0]: args.out})
+        else:
+            write_table(job(spark, args.tables), args.out)
     return 0
 
 
