@@ -1,33 +1,41 @@
-"""Removing passages that earlier documents already hold, by windows of three lines.
+"""Removing passages that earlier documents already hold, by windows of three sentences.
 
-Every three consecutive lines of a document make a window.  A window that
-occurs again, anywhere, is removed wherever it occurs after its first place;
-overlapping windows join into passages of any length.
+Texts are cut at line breaks and at the ends of sentences.  Every three
+consecutive sentences of a document make a window, and so does a whole text of
+fewer.  A window that occurs again, anywhere, is removed wherever it occurs
+after its first place; overlapping windows join into passages of any length.
 """
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 WINDOW = 3
+#: The end of a sentence within a line, for Java's and Python's expressions alike.
+SENTENCE_END = r"""[.!?…؟।]["')\]”’»]*(?= )|[。！？]["')\]”’»」』）]*"""
+_SENTENCE_END = re.compile(SENTENCE_END)
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """``window`` (hash), ``doc_id``, ``text_hash`` and ``place`` of every three consecutive lines.
+def sentence_windows(docs: DataFrame) -> DataFrame:
+    """``window`` (hash), ``doc_id``, ``text_hash`` and ``place`` of every three consecutive sentences.
 
-    Blank lines do not count, and blanks around a line do not matter.  ``place``
-    counts the lines that are not blank.  A document of fewer lines has no window.
+    A line break ends a sentence too.  Blank lines do not count, and blanks
+    around a sentence do not matter.  ``place`` counts the sentences that are not
+    blank.  A text of one or two sentences is one window.
     """
-    lines = F.filter(F.transform(F.split("text", "\n", -1), lambda x: F.trim(x)), lambda x: x != "")
+    cut = F.split(F.regexp_replace("text", SENTENCE_END, "$0\n"), "\n", -1)
+    sentences = F.filter(F.transform(cut, lambda x: F.trim(x)), lambda x: x != "")
     # explode keeps the split from being repeated for each place that uses its result.
     hashed = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array(F.transform(lines, lambda x: F.xxhash64(x)))).alias("h")
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array(F.transform(sentences, lambda x: F.xxhash64(x)))).alias("h")
     )
     windows = F.transform(
-        F.slice("h", F.lit(1), F.greatest(F.size("h") - (WINDOW - 1), F.lit(0))),
+        F.slice("h", F.lit(1), F.greatest(F.size("h") - (WINDOW - 1), F.lit(1))),
         lambda first, at: F.xxhash64(first, *(F.get("h", at + k) for k in range(1, WINDOW))),
     )
     return hashed.select("doc_id", "text_hash", F.posexplode(windows).alias("place", "window"))
@@ -38,10 +46,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Documents come in the order of their ids (null first), equal ids in that of
     their texts' hashes.  A repeat within one document that overlaps its first
-    place loses only the lines beyond it.  Rows equal in id and text are one
-    document and lose the same lines.  A null text becomes an empty one.
+    place loses only the sentences beyond it.  Rows equal in id and text are one
+    document and lose the same sentences.  A null text becomes an empty one.
+    ``n_lines`` counts the text's lines, ``n_removed`` those that lose any sentence.
     """
-    windows = line_windows(docs)
+    windows = sentence_windows(docs)
     place = F.struct("doc_id", "text_hash", "place")
     repeated = (
         windows.groupBy("window")
@@ -51,7 +60,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     same_doc = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     later = windows.join(repeated, "window").where(~(same_doc & (F.col("place") == F.col("first.place"))))
-    # Lines that the window's first place holds itself stay.
+    # Sentences that the window's first place holds itself stay.
     start = F.when(same_doc, F.greatest("place", F.col("first.place") + WINDOW)).otherwise(F.col("place"))
     covered = (
         later.select("doc_id", "text_hash", start.alias("start"), (F.col("place") + WINDOW).alias("end"))
@@ -67,16 +76,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without the filled lines whose places the spans cover."""
+    """Texts without the sentences whose places the spans cover; a line that loses all of them goes."""
     found = []
     for text, covered in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
         lines = (text or "").split("\n")
         gone = {place for span in covered or () for place in range(span["start"], span["end"])}
-        kept, place = [], 0
-        for line in lines:
-            filled = bool(line.strip(" "))
-            if not filled or place not in gone:
-                kept.append(line)
-            place += filled
-        found.append({"text": "\n".join(kept), "n_lines": len(lines), "n_removed": len(lines) - len(kept)})
+        kept, place, n_removed = [], 0, 0
+        for line in lines if gone else ():
+            left, whole = [], True
+            for sentence in _SENTENCE_END.sub("\\g<0>\n", line).split("\n"):
+                filled = bool(sentence.strip(" "))
+                if filled and place in gone:
+                    whole = False
+                else:
+                    left.append(sentence)
+                place += filled
+            n_removed += not whole
+            rest = line if whole else "".join(left).strip(" ")
+            if whole or rest:
+                kept.append(rest)
+        found.append({"text": "\n".join(kept) if gone else text or "", "n_lines": len(lines), "n_removed": n_removed})
     return pa.array(found, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32())]))

@@ -218,6 +218,23 @@ def test_repeated_lines(spark):
     assert got == {1: "a\nb\nc\nd", 2: "x\n\ny", 3: "a\nb", 4: "", 5: "r\nr\nr", 6: "b\nc\nq"}
 
 
+def test_repeated_sentences_within_lines(spark):
+    texts = {
+        1: "One is here. Two follows! Is three? Four ends.",
+        2: "Own start. One is here.  Two follows! Is three? Own end.\nLast line.",
+        3: "Short text. All of it.",
+        4: "Short text. All of it.",
+        5: "word",
+        6: " word\n",
+        7: "一。二。三。四",
+        8: "零。一。二。三。五",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.without_repeats(docs).collect()}
+    changed = {2: ("Own start. Own end.\nLast line.", 2, 1), 4: ("", 1, 1), 6: ("", 2, 1), 8: ("零。五", 1, 1)}
+    assert got == {i: (t, 1, 0) for i, t in texts.items()} | changed
+
+
 @pytest.mark.parametrize("rows", [0, 12])
 def test_pipeline_stages_take_odd_rows(spark, scratch, rows):
     spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
