@@ -15,6 +15,8 @@ from punctuality.llm.queries import END_ID, table, tokenizer_file
 from punctuality.llm.storage import stored
 from punctuality.sources.sinks import fresh_folder
 
+POSITION = "training_position"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in; texts without letters go."""
@@ -40,14 +42,18 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, each as often as its source's target asks for."""
-    return mixing.training_order(mixing.mix(docs, docs.columns)).select("doc.*")
+    """Documents in training order, each as often as its source's target asks for.
+
+    ``training_position`` has the order, which rows of a table alone do not keep.
+    """
+    mixed = mixing.mix(docs, [c for c in docs.columns if c != POSITION])
+    return mixing.training_order(mixed).select("doc.*", F.col("position").alias(POSITION))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files; per document, its place and length in them."""
+    """Write the token files in training order; per document, its place and length in them."""
     folder = fresh_folder(spark, "corpus")
-    token_files.write_token_files(docs, folder, tokenizer_file(), END_ID, by_word=True)
+    token_files.write_token_files(docs, folder, tokenizer_file(), END_ID, order=POSITION, by_word=True)
     return token_files.read_token_files(spark, folder, ids=False).drop("ids")
 
 

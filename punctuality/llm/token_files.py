@@ -11,9 +11,9 @@ A folder of token files has one file per shard of the corpus, ``files/shard=<n>/
 * the bytes of a token id, and the number of documents, 64 bits each;
 
 and one Parquet table ``shards`` with each shard's ``n_docs``, ``n_tokens`` and
-``base``: the number of ids in all shards before it.  Shards follow the order of
-the document ids, and so do the documents within a shard, so ``base`` plus a
-document's position is its place in the whole corpus.
+``base``: the number of ids in all shards before it.  Shards follow the order
+asked for, by default that of the document ids, and so do the documents within a
+shard, so ``base`` plus a document's position is its place in the whole corpus.
 
 Spark's text writer stores the arrays, so any file system that Spark writes to
 will do.  It ends every row with a separator of one byte or more.  Token ids and
@@ -44,6 +44,7 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int,
     *,
+    order: str = "doc_id",
     by_word: bool = False,
     shard_text_bytes: int = 16 << 20,
 ) -> None:
@@ -51,15 +52,18 @@ def write_token_files(
 
     ``shard_text_bytes`` is the text that one shard holds on average; a shard
     passes through a task's memory, so raise it only with the executors'.  A null or empty text gives only the end
-    id.  Rows with equal ids are all kept, ordered by text; a null id comes
-    first.  Other columns are ignored.  An empty table gives no shards.
+    id.  Documents follow the column ``order``, null first; equal ones are all
+    kept, ordered by id and text.  Other columns are ignored.  An empty table
+    gives no shards.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-size // shard_text_bytes))
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(shards, "doc_id")  # not by text: samples of the key go to the driver
-        .sortWithinPartitions("doc_id", "text")
+        docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+        .select(*dict.fromkeys((order, "doc_id", "text")))
+        .repartitionByRange(shards, order)  # not by text: samples of the key go to the driver
+        .sortWithinPartitions(*dict.fromkeys((order, "doc_id", "text")))
+        .select("doc_id", "text")
     )
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -235,6 +235,14 @@ def test_repeated_sentences_within_lines(spark):
     assert got == {i: (t, 1, 0) for i, t in texts.items()} | changed
 
 
+def test_token_files_keep_training_order(spark, scratch):
+    rows = [(i, f"{'word ' * (i % 7 + 1)}{i}", "en", "ab"[i % 2], 1) for i in range(300)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), scratch).cache()
+    expected = [r.doc_id for r in mixed.orderBy("training_position", "doc_id").collect()]
+    found = corpus_pipeline.write_tokens(spark, mixed.repartition(5), scratch).orderBy("start").collect()
+    assert [r.doc_id for r in found] == expected != sorted(expected)
+
+
 @pytest.mark.parametrize("rows", [0, 12])
 def test_pipeline_stages_take_odd_rows(spark, scratch, rows):
     spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
