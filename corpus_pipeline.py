@@ -27,12 +27,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat an id count once.  Rows without an id cannot be named, so
-    they stay.
+    Texts that share an id are told apart by their hashes.  A row without an id
+    is kept only where no row of its group has one.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    rows = docs.withColumn("__row", F.xxhash64(F.isnull("doc_id"), "doc_id", "text"))
+    groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    groups = groups.select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__row")).alias("smallest")
+    first = (
+        groups.join(rows.select("__row", "doc_id").distinct(), "__row")
+        .groupBy("component_id")
+        .agg(smallest)
+        .select("smallest.__row")
+    )
+    return rows.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

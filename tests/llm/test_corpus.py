@@ -243,6 +243,14 @@ def test_token_files_keep_training_order(spark, scratch):
     assert [r.doc_id for r in found] == expected != sorted(expected)
 
 
+def test_near_duplicates_with_shared_and_missing_ids(spark, scratch):
+    one, two, three = ("".join(f"{w}{i} " for i in range(40)) for w in ("red", "sea", "owl"))
+    rows = [(1, one), (1, two), (1, two), (2, one), (None, two), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (1, two), (None, three)], key=str)
+
+
 @pytest.mark.parametrize("rows", [0, 12])
 def test_pipeline_stages_take_odd_rows(spark, scratch, rows):
     spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
