@@ -19,8 +19,14 @@ POSITION = "training_position"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in; texts without letters go."""
-    found = language.language_of("text", language.train(docs))
+    """Documents in one of the languages that the labelled ones are in; texts without letters go.
+
+    Without any labelled document every text with letters stays.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of("text", model)
     return docs.withColumn("__language", found["lang"]).where(F.col("__language") != language.UNKNOWN).drop("__language")
 
 

@@ -243,6 +243,11 @@ def test_token_files_keep_training_order(spark, scratch):
     assert [r.doc_id for r in found] == expected != sorted(expected)
 
 
+def test_unlabelled_documents_stay(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "ñ", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()} == {1, 4}
+
+
 def test_near_duplicates_with_shared_and_missing_ids(spark, scratch):
     one, two, three = ("".join(f"{w}{i} " for i in range(40)) for w in ("red", "sea", "owl"))
     rows = [(1, one), (1, two), (1, two), (2, one), (None, two), (None, three), (None, three)]
