@@ -3,7 +3,8 @@
 Each block of text gives points for itself, its length and its commas to the
 elements around it, fewer the further out.  An element's points are discounted
 by the share of its text that lies in links.  The element with most points is
-the article; siblings of it that also hold prose are kept with it.
+the article, or lies in it: an article or main element around it is kept whole.
+Siblings that also hold prose are kept with it.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ SKIPPED = frozenset(
     "aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select"
     " style svg template textarea".split()
 )
-#: Words of a class, id or role that mark such elements.
+#: Whole names of a class, id or role that mark such elements, in lower case with hyphens.
 MARKS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
     " promo promoted related replies reply search share sharing sidebar signup social sponsor sponsored subscribe"
-    " toolbar widget".split()
+    " toolbar widget"
+    " ad-banner ad-container ad-slot ad-wrapper comment-list comment-section commentlist comments-area"
+    " comments-section cookie-banner cookie-bar cookie-consent cookie-notice main-menu main-nav nav-links nav-menu"
+    " newsletter-signup page-footer page-header related-articles related-links related-posts related-stories"
+    " search-form share-bar share-buttons share-links side-bar site-footer site-header site-nav social-links"
+    " social-media social-share sponsored-content top-bar top-nav widget-area".split()
 )
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -37,14 +43,13 @@ PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre t
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset(("script", "style", "textarea", "title"))
-#: Article elements are kept whatever their class says.
-ALWAYS = frozenset(("html", "body", "main", "article"))
+#: Article elements, headings and paragraphs are kept whatever their class says.
+ALWAYS = frozenset("html body main article h1 h2 h3 h4 h5 h6 p".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S
 )
-_NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAMED = re.compile(r"""(?<![\w:-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 class _Page:
@@ -102,12 +107,14 @@ class _Page:
         if tag in EMPTY or tag in ("html", "body") and tag in (self.tags[e] for e in self.stack[1:]):
             return
         parent = self.stack[-1]
-        names = {n.lower() for x in _NAMED.findall(attributes) for n in _NAME.findall(x)} if "=" in attributes else ()
-        marked = tag not in ALWAYS and not MARKS.isdisjoint(names)
+        names = " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)) if "=" in attributes else ""
+        marked = tag not in ALWAYS and not MARKS.isdisjoint(names.lower().replace("_", "-").split())
+        # The header of an article holds its headline, that of a page does not.
+        dropped = tag in SKIPPED and not (tag == "header" and "article" in (self.tags[e] for e in self.stack))
         self.tags.append(tag)
         self.parents.append(parent)
         self.ends.append(0)
-        self.skipped.append(self.skipped[parent] or tag in SKIPPED or tag == "title" or marked)
+        self.skipped.append(self.skipped[parent] or dropped or tag == "title" or marked)
         self.linked.append(self.linked[parent] or tag == "a")
         self.stack.append(len(self.tags) - 1)
 
@@ -156,11 +163,17 @@ def main_text(html: str | None) -> str:
             element = page.parents[element]
     scores = [p * (1 - a / c) if c else 0.0 for p, a, c in zip(points, links, chars, strict=True)]
     best = max(range(len(scores)), key=scores.__getitem__)
+    top = scores[best]
+    around = [best]
+    while page.parents[around[-1]] >= 0:
+        around.append(page.parents[around[-1]])
+    for tag in ("main", "article"):  # an article says more than the main element around it
+        best = next((e for e in reversed(around) if page.tags[e] == tag), best)
     kept = [best]
     for other, parent in enumerate(page.parents):
         if parent == page.parents[best] and other != best and chars[other]:
             prose = page.tags[other] in PARAGRAPHS and links[other] < 0.3 * chars[other]
-            if prose or scores[other] >= 0.2 * scores[best]:
+            if prose or scores[other] >= 0.2 * top:
                 kept.append(other)
     spans = [(k, page.ends[k]) for k in kept]
     return "\n\n".join(t for e, t, _ in page.blocks if any(a <= e < b for a, b in spans))

@@ -211,6 +211,16 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<!-- open") == ""
 
 
+def test_main_text_of_nested_articles():
+    long = "<p>" + "Many words, in a long part, with commas. " * 30 + "</p>"
+    page = f"""<body><div class="no-sidebar"><article><header><h1>Headline</h1></header><div><p>Lead.</p></div>
+    <section>{long * 4}</section><section><h2 id="search-results">Results</h2><div><p class="notice">End.</p></div></section>
+    <div class="share_buttons">Share</div></article><div class="related-posts"><p>Other</p></div></div></body>"""
+    for html in (page, page.replace("article>", "main>").replace("header>", "div>")):
+        blocks = html_text.main_text(html).split("\n\n")
+        assert [b for b in blocks if len(b) < 20] == ["Headline", "Lead.", "Results", "End."] and len(blocks) == 8
+
+
 def test_repeated_lines(spark):
     texts = {1: "a\nb\nc\nd", 2: "x\na\n\n b\nc\nd\ny", 3: "a\nb", 4: None, 5: "r\nr\nr\nr\nr", 6: "b\nc\nq"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
