@@ -1,8 +1,8 @@
 """Each operator of this package applied to the tables of a folder.
 
 Every function takes the session and a folder that holds ``documents``,
-``pages``, ``embeddings``, ``benchmark`` and ``labels`` as Parquet, and returns
-its whole result.  Tokenizer files come from the folder that the environment
+``pages``, ``embeddings``, ``benchmark``, ``labels`` and ``conversations`` as
+Parquet, and returns its whole result.  Tokenizer files come from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
 
@@ -17,8 +17,11 @@ from punctuality.llm import (
     decontaminate,
     html_text,
     language,
+    lexical_search,
     line_dedup,
     mixing,
+    passage_dedup,
+    prefix_trie,
     simhash,
     token_counts,
     token_files,
@@ -112,3 +115,20 @@ def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents per encoded length, with the totals for every context limit."""
     lengths = token_counts.token_lengths(table(spark, sf_dir, "documents"), tokenizer_file(), by_word=True)
     return token_counts.length_histogram(lengths)
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, for finding what leaked or what helps."""
+    return lexical_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), 20)
+
+
+def documents_without_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document stand in earlier ones too, and a digest of the words left."""
+    kept = passage_dedup.without_repeated_passages(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trie of all conversations, each rebuilt on the opening turns of the first of its hundred."""
+    turns = prefix_trie.in_order(table(spark, sf_dir, "conversations"))
+    return prefix_trie.prefix_nodes(*prefix_trie.with_shared_openings(turns, group=100, longest=5))
