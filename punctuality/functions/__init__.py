@@ -7,6 +7,7 @@ from punctuality.functions.fields import (
     airport_id_of,
     airport_name_of,
     cancelled_of,
+    carrier_of,
     delay_of,
     delayed_of,
     dest_of,
@@ -17,6 +18,7 @@ from punctuality.functions.fields import (
     origin_of,
     split_fields,
     split_once,
+    text_of,
     year_of,
 )
 from punctuality.functions.checks import require
@@ -30,6 +32,7 @@ __all__ = [
     "airport_id_of",
     "airport_name_of",
     "cancelled_of",
+    "carrier_of",
     "delay_of",
     "delayed_of",
     "dest_of",
@@ -43,5 +46,6 @@ __all__ = [
     "require",
     "split_fields",
     "split_once",
+    "text_of",
     "year_of",
 ]

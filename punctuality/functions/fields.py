@@ -42,9 +42,12 @@ AIRPORT_HEADER = "Code,Description"
 YEAR_FIELD = 0
 MONTH_FIELD = 2
 FL_DATE_FIELD = 5
+CARRIER_FIELD = 6
+FLIGHT_NUMBER_FIELD = 10
 ORIGIN_FIELD = 11
 DEST_FIELD = 14
-DELAY_FIELD = 18          # ARR_DELAY_NEW, not ARR_DELAY (field 17)
+SIGNED_DELAY_FIELD = 17   # ARR_DELAY, negative for early arrivals
+DELAY_FIELD = 18          # ARR_DELAY_NEW, the delay that counts
 CANCELLED_FIELD = 19
 
 # Fewest fields a flight line needs: the cancellation flag is the last one read.
@@ -164,6 +167,16 @@ def _strip_quotes(text: Column) -> Column:
     return F.translate(text, '"', "")
 
 
+def text_of(fields: Column | str, index: int) -> Column:
+    """Field ``index`` with every double quote removed and otherwise unchanged."""
+    return _strip_quotes(field(fields, index))
+
+
+def carrier_of(fields: Column | str = "fields") -> Column:
+    """The airline's code, field 6 without double quotes; may be empty."""
+    return text_of(fields, CARRIER_FIELD)
+
+
 def airport_id_of(fields: Column | str = "fields") -> Column:
     """Airport id: field 0 with every double quote removed, as an integer."""
     return _strip_quotes(field(fields, AIRPORT_ID_FIELD)).try_cast("int")

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.checks import line_message, require
 from punctuality.functions.fields import (
+    CANCELLED_FIELD,
+    DELAY_FIELD,
     FLIGHT_HEADER,
+    NOT_CANCELLED_TEXT,
+    SIGNED_DELAY_FIELD,
     cancelled_of,
+    field,
     flight_fault,
     month_of,
     split_once,
+    text_of,
     year_of,
 )
 from punctuality.operators.airports import attach_name
@@ -89,6 +95,31 @@ def repeated_flight_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def suspect_flight_lines(lines: DataFrame) -> DataFrame:
+    """Flight lines that the report takes at face value although a field is doubtful.
+
+    One row per line and ``fault``:
+
+    * ``cancelled_zero``: the cancellation field is some way of writing zero other
+      than ``0.00``, so the flight counts as cancelled;
+    * ``delay_mismatch``: the delay differs from the signed delay with early
+      arrivals set to zero.  Both fields must be numbers; they compare by value.
+
+    A malformed line fails the job, as it fails the report.
+    """
+    data = drop_flight_header(lines).select("line_id", "src_file", "line_no", "value", split_once("value").alias("fields"))
+    fault = flight_fault("value", "fields")
+    checked = require(data, fault.isNull(), line_message("flight", fault, F.col("value")))
+    zero = text_of("fields", CANCELLED_FIELD).try_cast("double") == 0
+    signed = field("fields", SIGNED_DELAY_FIELD).try_cast("double")
+    delay = field("fields", DELAY_FIELD).try_cast("double")
+    faults = F.array(
+        F.when(zero & (field("fields", CANCELLED_FIELD) != NOT_CANCELLED_TEXT), F.lit("cancelled_zero")),
+        F.when(signed.isNotNull() & (delay != F.greatest(signed, F.lit(0.0))), F.lit("delay_mismatch")),
+    )
+    return checked.select("line_id", F.explode(F.array_compact(faults)).alias("fault"), "src_file", "line_no")
+
+
 def unnamed_airport_routes(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Routes whose origin or destination id has no airport line.
 

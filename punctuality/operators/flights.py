@@ -59,12 +59,17 @@ def _checked(lines: DataFrame, fault: Column) -> DataFrame:
     return require(lines, fault.isNull(), line_message("flight", fault, F.col("value")))
 
 
-def parse_flights(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Typed flight rows from flight lines; any malformed data line fails the job."""
+def parse_flights(lines: DataFrame, keep: Sequence[str] = ("line_id",), **more: Column) -> DataFrame:
+    """Typed flight rows from flight lines; any malformed data line fails the job.
+
+    ``more`` names further columns, computed from the split line ``fields``.
+    """
     data = drop_flight_header(lines)
     with_fields = data.select(*_present(data, keep), "value", split_once("value").alias("fields"))
     checked = _checked(with_fields, flight_fault("value", "fields"))
-    return checked.select(*_present(data, keep), *flight_columns("fields"))
+    return checked.select(
+        *_present(data, keep), *(column.alias(name) for name, column in more.items()), *flight_columns("fields")
+    )
 
 
 def flight_columns(fields: str = "fields") -> list[Column]:

@@ -99,6 +99,51 @@ def route_percentages(rates: DataFrame, by: tuple[str, ...] = ROUTE) -> DataFram
     )
 
 
+def route_delay_levels(flights: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """``n_flights`` and, per percent ``p``, ``p<p>_delay``: the delay that ``p`` percent of a route's flights stay within.
+
+    It is the smallest delay of the route that at least ``p`` percent of its
+    flights do not exceed, without interpolation.  Flights are first counted per
+    route and delay, in every task before the shuffle.  Running sums over the few
+    different delays of a route then find the levels exactly, so no task ever
+    holds the flights of a busy route.
+    """
+    counts = flights.groupBy(*ROUTE, "delay").agg(F.count(F.lit(1)).alias("n"))
+    route = Window.partitionBy(*ROUTE)
+    up_to = route.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = counts.select(
+        *ROUTE, "delay", F.sum("n").over(up_to).alias("n_within"), F.sum("n").over(route).alias("n_flights")
+    )
+    return summed.groupBy(*ROUTE).agg(
+        F.max("n_flights").alias("n_flights"),
+        *(
+            F.min(F.when(F.col("n_within") * 100 >= F.col("n_flights") * p, F.col("delay"))).alias(f"p{p}_delay")
+            for p in percents
+        ),
+    )
+
+
+def route_service_periods(monthly: DataFrame) -> DataFrame:
+    """Longest runs of successive calendar months in which a route was flown.
+
+    ``monthly`` has ``n_flights`` per ``year``, ``month`` and route.  Months are
+    numbered without gaps, so within a run the number less the month's rank on the
+    route stays the same.
+    """
+    numbered = monthly.select(*ROUTE, "n_flights", (F.col("year") * 12 + F.col("month") - 1).alias("number"))
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*ROUTE).orderBy("number"))
+
+    def first_day(number) -> object:
+        return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)) + 1, F.lit(1))
+
+    return (
+        numbered.withColumn("run", run)
+        .groupBy(*ROUTE, "run")
+        .agg(F.min("number").alias("first"), F.max("number").alias("last"), F.sum("n_flights").alias("n_flights"))
+        .select(*ROUTE, first_day(F.col("first")).alias("first_month"), first_day(F.col("last")).alias("last_month"), "n_flights")
+    )
+
+
 def airport_stats(stats: DataFrame, side: str) -> DataFrame:
     """Punctuality per origin (``side="origin"``) or destination airport.
 

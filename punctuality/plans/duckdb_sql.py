@@ -386,6 +386,109 @@ FROM feed_classified
 WHERE fault IS NOT NULL AND fault <> 'header'
 GROUP BY 1, 2"""
 
+# Route figures with both airports' names, as the last step of a query.
+_WITH_NAMES = """SELECT r.origin_id, o.name AS origin_name, r.dest_id, d.name AS dest_name, {measures}
+FROM {source} r
+LEFT JOIN lookup o ON o.airport_id = r.origin_id
+LEFT JOIN lookup d ON d.airport_id = r.dest_id"""
+
+ROUTE_TYPICAL_DELAY = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE},
+levels AS (
+    SELECT origin_id, dest_id, count(*) AS n_flights,
+           quantile_disc(delay, 0.5) AS p50_delay,
+           quantile_disc(delay, 0.9) AS p90_delay,
+           quantile_disc(delay, 0.99) AS p99_delay
+    FROM flights GROUP BY origin_id, dest_id
+)
+{_WITH_NAMES.format(measures="n_flights, p50_delay, p90_delay, p99_delay", source="levels")}"""
+
+ROUTE_SERVICE_PERIODS = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE},
+months AS (
+    SELECT origin_id, dest_id, make_date(year, month, 1) AS first_day, count(*) AS n_flights
+    FROM flights GROUP BY ALL
+),
+marked AS (
+    SELECT *, first_day <> lag(first_day) OVER route + INTERVAL 1 MONTH AS starts
+    FROM months WINDOW route AS (PARTITION BY origin_id, dest_id ORDER BY first_day)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY origin_id, dest_id ORDER BY first_day) AS period
+    FROM marked
+),
+periods AS (
+    SELECT origin_id, dest_id, min(first_day) AS first_month, max(first_day) AS last_month,
+           CAST(sum(n_flights) AS BIGINT) AS n_flights
+    FROM numbered GROUP BY origin_id, dest_id, period
+)
+{_WITH_NAMES.format(measures="first_month, last_month, n_flights", source="periods")}"""
+
+ROUTE_CARRIER_RANKING = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE},
+shares AS (
+    SELECT origin_id, dest_id, carrier, count(*) AS n_flights,
+           count(*) FILTER (WHERE NOT is_delayed AND NOT is_cancelled) / count(*) * 100 AS ontime_pct,
+           count(*) FILTER (WHERE is_delayed) / count(*) * 100 AS delayed_pct,
+           count(*) FILTER (WHERE is_cancelled) / count(*) * 100 AS cancelled_pct
+    FROM flights JOIN (SELECT line_id, replace(f[7], '"', '') AS carrier FROM flight_fields) USING (line_id)
+    GROUP BY origin_id, dest_id, carrier
+),
+ranked AS (
+    SELECT *, (SELECT CAST(count(*) + 1 AS INTEGER) FROM shares b
+               WHERE b.origin_id = a.origin_id AND b.dest_id = a.dest_id AND b.ontime_pct > a.ontime_pct) AS rank
+    FROM shares a
+)
+{_WITH_NAMES.format(measures="carrier, rank, n_flights, ontime_pct, delayed_pct, cancelled_pct", source="ranked")}"""
+
+REPORT_PER_DELIVERY = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE},
+delivered AS (
+    SELECT f.*, CAST(regexp_extract(src_file, '^ontime_([0-9]+)_', 1) AS INTEGER) AS delivery
+    FROM flights f JOIN flight_fields USING (line_id)
+),
+deliveries AS (SELECT DISTINCT delivery AS upto FROM delivered),
+so_far AS (
+    SELECT upto AS delivery, origin_id, dest_id, max(delay) AS max_delay, count(*) AS n,
+           count(*) FILTER (WHERE is_delayed) AS n_delayed, count(*) FILTER (WHERE is_cancelled) AS n_cancelled
+    FROM deliveries JOIN delivered ON delivery <= upto
+    GROUP BY upto, origin_id, dest_id
+)
+SELECT delivery, max_delay, n_delayed / n * 100 AS delayed_pct, n_cancelled / n * 100 AS cancelled_pct,
+       origin_id, o.name AS origin_name, dest_id, d.name AS dest_name
+FROM so_far
+LEFT JOIN lookup o ON o.airport_id = origin_id
+LEFT JOIN lookup d ON d.airport_id = dest_id"""
+
+SUSPECT_FLIGHT_LINES = f"""WITH {FLIGHT_FIELDS_CTE},
+found AS (
+    SELECT line_id, 'cancelled_zero' AS fault FROM flight_fields
+    WHERE f[20] <> '0.00' AND TRY_CAST(replace(f[20], '"', '') AS DOUBLE) = 0
+    UNION ALL
+    SELECT line_id, 'delay_mismatch' FROM flight_fields
+    WHERE TRY_CAST(f[18] AS DOUBLE) IS NOT NULL AND TRY_CAST(f[19] AS DOUBLE) <> greatest(TRY_CAST(f[18] AS DOUBLE), 0)
+)
+SELECT line_id, fault, src_file, line_no FROM found JOIN ontime_lines USING (line_id)"""
+
+WITHDRAW_STATS_BATCH = _BATCH_MERGE.format(
+    source="(SELECT DISTINCT * FROM route_stats_batches WHERE batch_id <> "
+    "(SELECT batch_id FROM route_stats_batches ORDER BY loaded_at DESC, batch_id DESC LIMIT 1))"
+)
+
+ROUTE_STATS_STORE_VERSIONS = """WITH loaded AS (
+    SELECT batch_id, origin_id, dest_id, date_trunc('month', min(loaded_at)) AS month
+    FROM route_stats_batches GROUP BY ALL
+),
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS version FROM (SELECT DISTINCT month FROM loaded))
+SELECT CAST(version AS INTEGER) AS version,
+       (SELECT list_sort(list(DISTINCT batch_id)) FROM loaded l WHERE l.month = m.month) AS batch_ids,
+       (SELECT count(DISTINCT (origin_id, dest_id)) FROM loaded l WHERE l.month <= m.month) AS n_rows
+FROM months m"""
+
+COMPACT_FEED_TABLES = f"""WITH {FEED_CTE}
+SELECT msg_id, 'flights' AS table_name, received_at, origin_id, dest_id, delay, is_cancelled, is_delayed,
+       CAST(NULL AS VARCHAR) AS value, CAST(NULL AS VARCHAR) AS fault
+FROM feed_flights
+UNION ALL
+SELECT msg_id, 'quarantine', received_at, NULL, NULL, NULL, NULL, NULL, value, fault
+FROM feed_classified WHERE fault IS NOT NULL AND fault <> 'header'"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "scan_flights": SCAN_FLIGHTS,
@@ -433,4 +536,12 @@ BY_JOB = {
     "route_report_with_feed": ROUTE_REPORT_WITH_FEED,
     "monthly_report_rows": MONTHLY_REPORT_ROWS,
     "feed_fault_summary": FEED_FAULT_SUMMARY,
+    "route_typical_delay": ROUTE_TYPICAL_DELAY,
+    "route_service_periods": ROUTE_SERVICE_PERIODS,
+    "route_carrier_ranking": ROUTE_CARRIER_RANKING,
+    "report_per_delivery": REPORT_PER_DELIVERY,
+    "suspect_flight_lines": SUSPECT_FLIGHT_LINES,
+    "withdraw_stats_batch": WITHDRAW_STATS_BATCH,
+    "route_stats_store_versions": ROUTE_STATS_STORE_VERSIONS,
+    "compact_feed_tables": COMPACT_FEED_TABLES,
 }

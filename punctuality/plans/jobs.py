@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctuality.functions.fields import carrier_of
 from punctuality.operators import airports as airport_ops
-from punctuality.operators import audit, flights as flight_ops, stats
+from punctuality.operators import audit, carriers, flights as flight_ops, stats
 from punctuality.plans import report
+from punctuality.plans.deliveries import DeliveredFlights
 from punctuality.plans.store import RouteStatsStore
 from punctuality.sources import lines as line_io
 from punctuality.sources import tables
@@ -47,6 +49,16 @@ def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.route_rates(_route_stats(spark, tables_dir))
 
 
+def _flights_with_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flight_ops.parse_flights(tables.flight_lines(spark, tables_dir), keep=(), carrier=carrier_of("fields"))
+
+
+def _named(rows: DataFrame, lookup: DataFrame, *measures: str) -> DataFrame:
+    """Route rows with each airport's name beside its id."""
+    both = airport_ops.join_dest_name(airport_ops.join_origin_name(rows, lookup), lookup)
+    return both.select("origin_id", "origin_name", "dest_id", "dest_name", *measures)
+
+
 def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir if output_dir else fresh_folder(spark, job)
 
@@ -220,6 +232,57 @@ def upsert_route_stats(spark: SparkSession, tables_dir: str, store_dir: str | No
     return store.table()
 
 
+def withdraw_stats_batch(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Apply the stored batches, then take one back out: ``batch_id``, or else the one loaded last."""
+    batches = tables.stats_batches(spark, tables_dir)
+    store = RouteStatsStore(spark, _out(spark, "route_stats_store", store_dir))
+    store.apply(batches)
+    if batch_id is None:
+        batch_id = batches.agg(F.max(F.struct("loaded_at", "batch_id"))["batch_id"]).first()[0]
+    if batch_id is not None:
+        store.withdraw(batch_id)
+    return store.table()
+
+
+def route_stats_store_versions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply the batches month by month of their loading, then all again, and list the store's versions."""
+    batches = tables.stats_batches(spark, tables_dir)
+    store = RouteStatsStore(spark, _out(spark, "route_stats_store", store_dir))
+    month = F.date_trunc("month", "loaded_at")
+    for row in batches.select(month.alias("month")).distinct().orderBy("month").collect():
+        store.apply(batches.where(month == row.month))
+    store.apply(batches)
+    return store.versions().select("version", "batch_ids", "n_rows")
+
+
+def route_typical_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delays that 50, 90 and 99 percent of each route's flights stay within."""
+    levels = stats.route_delay_levels(_flights(spark, tables_dir))
+    return _named(levels, _lookup(spark, tables_dir), "n_flights", "p50_delay", "p90_delay", "p99_delay")
+
+
+def route_service_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unbroken periods of months in which each route was flown."""
+    flights = flight_ops.parse_flights_with_month(tables.flight_lines(spark, tables_dir), keep=())
+    monthly = flights.groupBy("year", "month", *stats.ROUTE).agg(F.count(F.lit(1)).alias("n_flights"))
+    periods = stats.route_service_periods(monthly)
+    return _named(periods, _lookup(spark, tables_dir), "first_month", "last_month", "n_flights")
+
+
+def route_carrier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's airlines, ranked by their share of flights neither late nor cancelled."""
+    ranked = carriers.route_carrier_ranking(_flights_with_carrier(spark, tables_dir))
+    measures = ("carrier", "rank", "n_flights", "ontime_pct", "delayed_pct", "cancelled_pct")
+    return _named(ranked, _lookup(spark, tables_dir), *measures)
+
+
+def carrier_expected_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airline's late and cancelled flights against what is usual on the routes it flies."""
+    return carriers.carrier_expected_delays(_flights_with_carrier(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- the report
 
 
@@ -257,6 +320,13 @@ def route_report(
     return spark.read.text(path)
 
 
+def report_per_delivery(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store each delivery's flights once and return the report as it stood after each."""
+    delivered = DeliveredFlights(spark, _out(spark, "delivered_flights", store_dir))
+    delivered.take_in(tables.flight_lines(spark, tables_dir))
+    return delivered.reports(_lookup(spark, tables_dir))
+
+
 def worst_routes_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k routes with the largest worst-case delay."""
     return stats.worst_routes(route_report_rows(spark, tables_dir), k)
@@ -311,6 +381,11 @@ def repeated_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.repeated_flight_lines(tables.flight_lines(spark, tables_dir))
 
 
+def suspect_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight lines with doubtful delay or cancellation fields that the report takes at face value."""
+    return audit.suspect_flight_lines(tables.flight_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- the feed
 
 
@@ -325,22 +400,32 @@ def feed_line_check(spark: SparkSession, tables_dir: str, output_dir: str | None
     return spark.read.parquet(path)
 
 
+def _ingested(spark: SparkSession, tables_dir: str, output_dir: str | None) -> feed_ops.IngestedFeed:
+    """The feed's tables after the stream has taken in all there is."""
+    base = _out(spark, "feed_ingest", output_dir)
+    feed_ops.start_feed_ingest(spark, _feed_path(tables_dir), base).awaitTermination()
+    return feed_ops.IngestedFeed(spark, base)
+
+
 def ingest_feed_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into the typed flights table and return the ingested flights."""
-    base = _out(spark, "feed_ingest", output_dir)
-    query = feed_ops.start_feed_ingest(spark, _feed_path(tables_dir), f"{base}/tables", f"{base}/checkpoint")
-    query.awaitTermination()
-    return feed_ops.IngestedFeed(spark, f"{base}/tables").flights()
+    return _ingested(spark, tables_dir, output_dir).flights()
 
 
 def streaming_route_stats(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep route statistics current from the feed stream and return the current table."""
-    base = _out(spark, "feed_route_stats", output_dir)
-    query = feed_ops.start_route_stats_stream(
-        spark, _feed_path(tables_dir), f"{base}/tables", f"{base}/checkpoint"
-    )
-    query.awaitTermination()
-    return feed_ops.IngestedFeed(spark, f"{base}/tables").route_stats()
+    return _ingested(spark, tables_dir, output_dir).route_stats()
+
+
+def compact_feed_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the feed in by weeks of receipt, rewrite the small files, and return both tables' rows."""
+    feed = tables.feed(spark, tables_dir)
+    ingested = feed_ops.IngestedFeed(spark, _out(spark, "feed_ingest", output_dir))
+    week = F.date_trunc("week", "received_at")
+    for number, row in enumerate(feed.select(week.alias("week")).distinct().orderBy("week").collect()):
+        ingested.apply_batch(feed.where(week == row.week), number)
+    ingested.compact()
+    return ingested.messages()
 
 
 def feed_fault_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

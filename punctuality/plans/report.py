@@ -12,8 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from punctuality.functions.report_format import report_line
+from punctuality.functions.checks import line_message, require
+from punctuality.functions.report_format import report_line, report_line_fields
 from punctuality.operators.airports import airport_lookup, join_dest_name, join_origin_name, parse_airports
 from punctuality.operators.flights import parse_flights
 from punctuality.operators.stats import ROUTE, route_percentages, route_rates, route_stats
@@ -81,3 +83,42 @@ def write_report_from_text_files(
     lines = report_from_text_files(spark, flight_paths, airport_paths, sep)
     write_text_lines(lines, output_dir)
 
+
+MEASURES = ("max_delay", "delayed_pct", "cancelled_pct")
+
+
+def parse_report_lines(lines: DataFrame) -> DataFrame:
+    """A saved report's lines (``value``) as typed rows: both ids and the measures as printed.
+
+    A point and a comma both serve as decimal mark.  A line of another layout
+    fails the job.
+    """
+    # Exploding keeps the check and the projection from matching the line twice.
+    parsed = F.struct(*(c.alias(n) for n, c in report_line_fields("value").items()))
+    rows = lines.select("value", F.explode(F.array(parsed)).alias("parsed"))
+    complete = F.lit(True)
+    for name in (*ROUTE, *MEASURES):
+        complete &= F.col(f"parsed.{name}").isNotNull()
+    return require(rows, complete, line_message("report", F.lit("unknown_layout"), F.col("value"))).select("parsed.*")
+
+
+def report_changes(saved: DataFrame, current: DataFrame) -> DataFrame:
+    """Routes whose printed figures differ between two sets of report lines, or that only one has.
+
+    ``change`` is ``new`` (only in the current report), ``gone`` (only in the
+    saved one) or ``changed``.  Routes match by their ids, so a new name alone is
+    no change.
+    """
+    old, new = (parse_report_lines(lines).alias(side) for lines, side in ((saved, "old"), (current, "new")))
+    both = old.join(new, list(ROUTE), "full")
+    differs = F.lit(False)
+    for name in MEASURES:
+        differs |= ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
+    change = (
+        F.when(F.col("old.max_delay").isNull(), F.lit("new"))
+        .when(F.col("new.max_delay").isNull(), F.lit("gone"))
+        .otherwise(F.lit("changed"))
+    )
+    return both.where(differs).select(
+        *ROUTE, change.alias("change"), *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in MEASURES for side in ("old", "new"))
+    )

@@ -1,6 +1,5 @@
-"""Sources and sinks: line readers, the table-folder layout, writers and commit logs."""
+"""Sources and sinks: line readers, the table-folder layout, writers and numbered writes."""
 
-from punctuality.sources.commits import CommitLog
 from punctuality.sources.lines import (
     drop_airport_header,
     drop_flight_header,
@@ -10,10 +9,11 @@ from punctuality.sources.lines import (
     scan_airport_lines,
     scan_flight_lines,
 )
+from punctuality.sources.numbered import NumberedWrites
 from punctuality.sources.sinks import fresh_folder, work_area, write_table, write_text_lines
 
 __all__ = [
-    "CommitLog",
+    "NumberedWrites",
     "drop_airport_header",
     "drop_flight_header",
     "drop_header",

@@ -1,45 +1,30 @@
-"""Asking the Hadoop file system about a path (works for HDFS, object stores and local files).
-
-A remote session has no JVM gateway and cannot ask; the answer is then unknown.
-Any other error, such as a file system that fails to answer, is raised.
-"""
+"""Asking the Hadoop file system about a path (works for HDFS, object stores and local files)."""
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
 def _located(spark: SparkSession, path: str):
-    """The path's file system and the path in it; None without a JVM gateway."""
-    try:
-        context = spark.sparkContext
-        jvm, configuration = context._jvm, context._jsc.hadoopConfiguration()
-    except (PySparkException, AttributeError):
-        return None
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(configuration), hadoop_path
+    """The path's file system and the path in it."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool | None:
-    """Whether ``path`` exists; None when the session cannot ask."""
-    located = _located(spark, path)
-    return None if located is None else located[0].exists(located[1])
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    system, located = _located(spark, path)
+    return system.exists(located) and system.getFileStatus(located).isFile()
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file (False when unknown)."""
-    located = _located(spark, path)
-    if located is None or not located[0].exists(located[1]):
-        return False
-    return located[0].getFileStatus(located[1]).isFile()
-
-
-def list_names(spark: SparkSession, path: str) -> list[str] | None:
-    """Names of the entries directly below ``path`` ([] if it is missing); None when unknown."""
-    located = _located(spark, path)
-    if located is None:
-        return None
-    if not located[0].exists(located[1]):
-        return []
-    return [status.getPath().getName() for status in located[0].listStatus(located[1])]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern; none if its folder is missing."""
+    system, located = _located(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(located) or ()]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
+    system, located = _located(spark, path)
+    return system.getContentSummary(located).getLength()

@@ -11,7 +11,6 @@ from punctuality.streaming.feed import (
     late_feed_flights,
     read_feed_stream,
     start_feed_ingest,
-    start_route_stats_stream,
 )
 
 __all__ = [
@@ -25,5 +24,4 @@ __all__ = [
     "late_feed_flights",
     "read_feed_stream",
     "start_feed_ingest",
-    "start_route_stats_stream",
 ]

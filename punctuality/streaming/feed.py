@@ -9,20 +9,15 @@ with the same ``value`` and a later ``received_at``.  A message is one of:
 * a flight line, parsed into the flights-table columns.
 
 Batch forms (:func:`feed_flights`, :func:`feed_faults`) keep the first copy
-of each message.  The stream forms run as Structured Streaming queries with
-a checkpoint, so a stopped query resumes where it stopped:
-
-* :func:`start_feed_ingest` appends each micro-batch's new messages to a
-  flights table and a quarantine table through a commit log (see
-  :mod:`punctuality.sources.commits`).  Inside a micro-batch the earliest copy
-  of a message is kept; messages already committed by earlier micro-batches
-  are dropped by an anti-join against the committed message ids.  A replayed
-  micro-batch that was already committed is skipped, one that was not is
-  written as a new attempt, so nothing is lost or doubled.
-* :func:`start_route_stats_stream` is the same ingest keeping route
-  statistics current: each committed micro-batch stores the complete
-  statistics, the previous snapshot merged with those of its new flights.
-  No watermark is set, so lines dated long before their receipt still count.
+of each message.  :func:`start_feed_ingest` runs as a Structured Streaming query
+with a checkpoint, so a stopped query resumes where it stopped.  Each
+micro-batch becomes one numbered write (see :mod:`punctuality.sources.numbered`)
+of three parts: new flights, new faults, and the route statistics of the new
+flights.  The earliest copy of a message inside a micro-batch is kept, and
+messages that earlier micro-batches stored are dropped by an anti-join with
+their ids.  A replayed micro-batch that finished before is skipped.  Partial
+statistics merge when they are read, so they are current after every
+micro-batch.  No watermark is set: lines dated long before their receipt count.
 """
 
 from __future__ import annotations
@@ -36,18 +31,18 @@ from punctuality.functions.checks import line_message, require
 from punctuality.functions.fields import FLIGHT_HEADER, flight_date_of, flight_fault, split_once
 from punctuality.operators.flights import FLIGHT_COLUMNS, flight_columns
 from punctuality.operators.stats import merge_route_stats, route_stats
-from punctuality.sources.commits import CommitLog, new_attempt, read_or_empty
-from punctuality.sources.paths import exists, is_file
+from punctuality.sources.numbered import NumberedWrites
+from punctuality.sources.paths import is_file
 
 FEED_SCHEMA = "msg_id bigint, received_at timestamp_ntz, value string"
-FLIGHTS_SCHEMA = (
+# All parts of an ingested micro-batch; each part fills its own columns.
+INGESTED_SCHEMA = (
     "msg_id bigint, received_at timestamp_ntz, origin_id int, dest_id int, delay double, "
-    "is_cancelled boolean, is_delayed boolean"
-)
-QUARANTINE_SCHEMA = "msg_id bigint, received_at timestamp_ntz, value string, fault string"
-STATS_SCHEMA = (
-    "origin_id int, dest_id int, max_delay double, n_flights bigint, n_delayed bigint, n_cancelled bigint"
+    "is_cancelled boolean, is_delayed boolean, value string, fault string, "
+    "max_delay double, n_flights bigint, n_delayed bigint, n_cancelled bigint, part string"
 )
+# Data below this size is rewritten when small files are gathered.
+LARGE_BYTES = 64 << 30
 
 FLIGHT_TABLE_COLUMNS = ("msg_id", "received_at", *FLIGHT_COLUMNS)
 QUARANTINE_COLUMNS = ("msg_id", "received_at", "value", "fault")
@@ -160,165 +155,104 @@ def read_feed_stream(
 
 
 class IngestedFeed:
-    """The tables written by the feed ingest below ``table_dir``.
-
-    ``flights`` and ``quarantine`` receive each micro-batch's new messages.
-    With ``keep_route_stats`` every committed micro-batch also stores the
-    complete route statistics over all flights ingested so far: the previous
-    snapshot merged with the statistics of the batch's new flights.
-    """
+    """The flights, rejected lines and route statistics ingested below ``table_dir``."""
 
-    def __init__(self, spark: SparkSession, table_dir: str, keep_route_stats: bool = False):
+    def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
-        self.log = CommitLog(spark, table_dir)
-        self.keep_route_stats = keep_route_stats
+        self.table_dir = table_dir.rstrip("/")
+        self.writes = NumberedWrites(spark, f"{self.table_dir}/batches", INGESTED_SCHEMA)
+
+    def _part(self, name: str) -> DataFrame:
+        return self.writes.read().where(F.col("part") == name)
 
     def flights(self) -> DataFrame:
-        return self.log.committed("flights", FLIGHTS_SCHEMA).drop("key")
+        """Each well-formed flight message once."""
+        return self._part("flights").select(*FLIGHT_TABLE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.log.committed("quarantine", QUARANTINE_SCHEMA).drop("key")
+        """Each rejected message once, with its text and fault."""
+        return self._part("quarantine").select(*QUARANTINE_COLUMNS)
+
+    def messages(self) -> DataFrame:
+        """The rows of both tables, told apart by ``table_name``; columns of the other table are null."""
+        rows = self.writes.read().where("part <> 'stats'")
+        return rows.select(
+            "msg_id", F.col("part").alias("table_name"), "received_at", *FLIGHT_COLUMNS, "value", "fault"
+        )
 
     def route_stats(self) -> DataFrame:
-        """The route statistics of the latest committed micro-batch."""
-        latest = self.log.latest()
-        if latest is None:
-            return self.spark.createDataFrame([], STATS_SCHEMA)
-        return self._stats_at(*latest, earlier=None)
-
-    def _stats_at(self, key: int, attempt: str, earlier: dict[int, str] | None) -> DataFrame:
-        path = self.log.part_path("stats", key, attempt)
-        if exists(self.spark, path) is not False:
-            return self.log.read_part("stats", STATS_SCHEMA, key, attempt)
-        # Batches committed before statistics were kept: aggregate their flights.
-        flights = self.log.committed("flights", FLIGHTS_SCHEMA, earlier)
-        return route_stats(flights)
-
-    def _seen_ids(self, attempts: dict[int, str]) -> DataFrame:
-        flights = self.log.committed("flights", FLIGHTS_SCHEMA, attempts).select("msg_id")
-        faults = self.log.committed("quarantine", QUARANTINE_SCHEMA, attempts).select("msg_id")
-        return flights.unionByName(faults)
+        """The route statistics over all flights ingested so far."""
+        return merge_route_stats(self._part("stats"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the new messages of one micro-batch, exactly once per ``batch_id``."""
-        entries = self.log.entries()
-        if batch_id in entries:
+        """Store the new messages of one micro-batch, exactly once; ids ascend from 0."""
+        if batch_id <= self.writes.last():
             return
-        earlier = {key: attempt for key, attempt in sorted(entries.items()) if key < batch_id}
         classified = classify(batch)
-        flights = first_flights(classified).persist(StorageLevel.MEMORY_AND_DISK)
-        faults = first_faults(classified).persist(StorageLevel.MEMORY_AND_DISK)
+        messages = (
+            first_flights(classified)
+            .withColumn("part", F.lit("flights"))
+            .unionByName(first_faults(classified).withColumn("part", F.lit("quarantine")), allowMissingColumns=True)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
-            if earlier:
-                ids = flights.select("msg_id").unionByName(faults.select("msg_id"))
-                lo, hi = ids.agg(F.min("msg_id"), F.max("msg_id")).first()
-                # The batch's id range is pushed to the Parquet scan, whose
-                # min/max statistics skip committed row groups outside it.
-                seen = self._seen_ids(earlier).where(F.col("msg_id").between(lo, hi))
-                seen = seen.join(ids, "msg_id", "left_semi")
-                new_flights = flights.join(seen, "msg_id", "left_anti")
-                new_faults = faults.join(seen, "msg_id", "left_anti")
-            else:
-                new_flights, new_faults = flights, faults
-            attempt = new_attempt()
-            flights_path = self.log.part_path("flights", batch_id, attempt)
-            new_flights.select(*FLIGHT_TABLE_COLUMNS).write.mode("errorifexists").parquet(flights_path)
-            new_faults.select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
-                self.log.part_path("quarantine", batch_id, attempt)
-            )
-            if self.keep_route_stats:
-                written = self.spark.read.schema(FLIGHTS_SCHEMA).parquet(flights_path)
-                parts = [route_stats(written)]
-                if earlier:
-                    parts.append(self._stats_at(max(earlier), earlier[max(earlier)], earlier))
-                merge_route_stats(*parts).write.mode("errorifexists").parquet(
-                    self.log.part_path("stats", batch_id, attempt)
-                )
-            self.log.commit(batch_id, attempt)
+            low, high = messages.agg(F.min("msg_id"), F.max("msg_id")).first()
+            # The id range reaches the Parquet scan, which skips row groups outside it.
+            # The stored ids are many and the batch's few, so those that matter are found first.
+            stored = self.writes.read().where(F.col("msg_id").between(low, high)).select("msg_id")
+            seen = stored.join(messages.select("msg_id"), "msg_id", "left_semi")
+            new = messages.join(seen, "msg_id", "left_anti")
+            self._write(new, route_stats(new.where("part = 'flights'")), batch_id, batch_id)
         finally:
-            flights.unpersist()
-            faults.unpersist()
-
-
-def _bind_checkpoint(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> None:
-    """Tie ``table_dir`` to the one checkpoint that numbers its micro-batches.
-
-    Micro-batch ids key the commits, so a fresh checkpoint against existing
-    tables would restart the ids and skip batches as already applied.
-    """
-    marker = f"{table_dir.rstrip('/')}/_stream"
-    bound = read_or_empty(spark, "checkpoint string", marker).collect()
-    if not bound:
-        spark.createDataFrame([(checkpoint_dir,)], "checkpoint string").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(marker)
-    elif bound[0]["checkpoint"] != checkpoint_dir:
-        raise ValueError(
-            f"{table_dir} is fed by the stream checkpointed at {bound[0]['checkpoint']}, "
-            f"not {checkpoint_dir}; restart with that checkpoint or use new tables"
-        )
-
+            messages.unpersist()
+
+    def _write(self, messages: DataFrame, stats: DataFrame, first: int, last: int) -> None:
+        rows = messages.unionByName(stats.withColumn("part", F.lit("stats")), allowMissingColumns=True)
+        self.writes.write(rows, first, last, partition_by=("part",))
+
+    def compact(self, large_bytes: int = LARGE_BYTES) -> None:
+        """Rewrite the small files of many micro-batches into few.
+
+        Writes of ``large_bytes`` or more stay as they are, with all before them,
+        so the work follows the data that is new.  What the tables hold does not
+        change.  The stream may run meanwhile and goes on afterwards.  The old
+        files stay for readers at work; :meth:`superseded` names them.
+        """
+        small = self.writes.small_tail(large_bytes)
+        if len(small) < 2:
+            return
+        rows = self.writes.read(small)
+        # Sorted ids keep the ranges of row groups narrow; adaptive execution sizes the files.
+        messages = rows.where("part <> 'stats'").repartitionByRange("part", "msg_id").sortWithinPartitions("part", "msg_id")
+        self._write(messages, merge_route_stats(rows.where("part = 'stats'")), small[0].first, small[-1].last)
 
-def _start(
-    spark: SparkSession,
-    target: IngestedFeed,
-    feed_path: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None,
-    available_now: bool,
-    processing_time: str | None,
-) -> StreamingQuery:
-    _bind_checkpoint(spark, target.log.table_dir, checkpoint_dir)
-    writer = (
-        read_feed_stream(spark, feed_path, max_files_per_trigger)
-        .writeStream.foreachBatch(target.apply_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    def superseded(self) -> list[str]:
+        """Folders that compaction has replaced and that may be deleted once their readers are done."""
+        return self.writes.superseded()
 
 
 def start_feed_ingest(
     spark: SparkSession,
     feed_path: str,
     table_dir: str,
-    checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    keep_route_stats: bool = False,
 ) -> StreamingQuery:
     """Start the stream that ingests the feed into the tables below ``table_dir``.
 
     With ``available_now`` the query processes what is there and stops;
-    otherwise it runs every ``processing_time``.  Restart with the same
-    ``checkpoint_dir`` to resume.
-    """
-    target = IngestedFeed(spark, table_dir, keep_route_stats)
-    return _start(spark, target, feed_path, checkpoint_dir, max_files_per_trigger, available_now, processing_time)
-
-
-def start_route_stats_stream(
-    spark: SparkSession,
-    feed_path: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start the stream that keeps route statistics current below ``table_dir``.
-
-    It is the feed ingest with statistics kept: copies of a message collapse
-    inside each micro-batch before any shuffle (a message redelivered many
-    times costs one row per task), and messages already committed are
-    dropped against the ingested ids, so each message counts once across
-    batches, stops and restarts.
+    otherwise it runs every ``processing_time``.  The checkpoint lies with the
+    tables, whose micro-batches it numbers, so starting again resumes.
     """
-    return start_feed_ingest(
-        spark, feed_path, table_dir, checkpoint_dir, max_files_per_trigger, available_now,
-        processing_time, keep_route_stats=True,
+    target = IngestedFeed(spark, table_dir)
+    writer = (
+        read_feed_stream(spark, feed_path, max_files_per_trigger)
+        .writeStream.foreachBatch(target.apply_batch)
+        .option("checkpointLocation", f"{target.table_dir}/checkpoint")
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

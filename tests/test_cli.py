@@ -7,6 +7,7 @@ import os
 import pytest
 
 from punctuality.cli import main
+from punctuality.plans.deliveries import DeliveredFlights
 from punctuality.plans.store import RouteStatsStore
 from punctuality.streaming import IngestedFeed
 
@@ -15,7 +16,8 @@ from punctuality.streaming import IngestedFeed
     ("job", "read"),
     [
         ("upsert_route_stats", lambda spark, out: RouteStatsStore(spark, out).table()),
-        ("ingest_feed_lines", lambda spark, out: IngestedFeed(spark, f"{out}/tables").flights()),
+        ("ingest_feed_lines", lambda spark, out: IngestedFeed(spark, out).flights()),
+        ("report_per_delivery", lambda spark, out: DeliveredFlights(spark, out).flights()),
     ],
 )
 def test_second_run_adds_nothing(spark, scratch, job, read):

@@ -48,10 +48,10 @@ def test_ingest_over_many_batches_equals_batch(spark, sf001, scratch, feed_chunk
     folder, chunks = feed_chunks
     _write_chunks(folder, chunks, 0, CHUNKS)
     out = os.path.join(scratch, "ingest")
-    q = feed_ops.start_feed_ingest(spark, folder, f"{out}/tables", f"{out}/cp", max_files_per_trigger=1)
+    q = feed_ops.start_feed_ingest(spark, folder, out, max_files_per_trigger=1)
     q.awaitTermination()
     assert q.lastProgress["batchId"] >= CHUNKS - 1
-    ingested = feed_ops.IngestedFeed(spark, f"{out}/tables")
+    ingested = feed_ops.IngestedFeed(spark, out)
     batch = feed_ops.feed_flights(tables.feed(spark, sf001))
     assert _rows(ingested.flights(), FLIGHT_COLS) == _rows(batch, FLIGHT_COLS)
     faults = feed_ops.feed_faults(tables.feed(spark, sf001))
@@ -63,12 +63,12 @@ def test_ingest_resumes_after_stop(spark, sf001, scratch, feed_chunks):
     folder, chunks = feed_chunks
     out = os.path.join(scratch, "ingest")
     _write_chunks(folder, chunks, 0, 3)
-    feed_ops.start_feed_ingest(spark, folder, f"{out}/tables", f"{out}/cp").awaitTermination()
+    feed_ops.start_feed_ingest(spark, folder, out).awaitTermination()
     _write_chunks(folder, chunks, 3, CHUNKS)
     feed_ops.start_feed_ingest(
-        spark, folder, f"{out}/tables", f"{out}/cp", max_files_per_trigger=2
+        spark, folder, out, max_files_per_trigger=2
     ).awaitTermination()
-    got = feed_ops.IngestedFeed(spark, f"{out}/tables").flights()
+    got = feed_ops.IngestedFeed(spark, out).flights()
     batch = feed_ops.feed_flights(tables.feed(spark, sf001))
     assert _rows(got, FLIGHT_COLS) == _rows(batch, FLIGHT_COLS)
 
@@ -88,14 +88,14 @@ def test_route_stats_stream_equals_batch_across_restart(spark, sf001, scratch, f
     folder, chunks = feed_chunks
     out = os.path.join(scratch, "stats")
     _write_chunks(folder, chunks, 0, 2)
-    feed_ops.start_route_stats_stream(
-        spark, folder, f"{out}/tables", f"{out}/cp", max_files_per_trigger=1
+    feed_ops.start_feed_ingest(
+        spark, folder, out, max_files_per_trigger=1
     ).awaitTermination()
     _write_chunks(folder, chunks, 2, CHUNKS)
-    feed_ops.start_route_stats_stream(
-        spark, folder, f"{out}/tables", f"{out}/cp", max_files_per_trigger=3
+    feed_ops.start_feed_ingest(
+        spark, folder, out, max_files_per_trigger=3
     ).awaitTermination()
-    got = feed_ops.IngestedFeed(spark, f"{out}/tables").route_stats()
+    got = feed_ops.IngestedFeed(spark, out).route_stats()
     expected = route_stats(feed_ops.feed_flights(tables.feed(spark, sf001)))
     assert _rows(got, STATS_COLS) == _rows(expected, STATS_COLS)
 
@@ -109,7 +109,7 @@ def test_hot_message_counts_once(spark, scratch):
     batch = spark.createDataFrame(rows, "msg_id bigint, received_at string, value string").selectExpr(
         "msg_id", "cast(received_at as timestamp_ntz) as received_at", "value"
     )
-    target = feed_ops.IngestedFeed(spark, os.path.join(scratch, "tables"), keep_route_stats=True)
+    target = feed_ops.IngestedFeed(spark, os.path.join(scratch, "tables"))
     target.apply_batch(batch, 0)
     target.apply_batch(batch, 1)
     (row,) = target.route_stats().collect()
@@ -118,10 +118,36 @@ def test_hot_message_counts_once(spark, scratch):
     assert len(first) == 1 and str(first[0].received_at) == "2016-01-01 00:00:00"
 
 
-def test_tables_refuse_a_different_checkpoint(spark, scratch, feed_chunks):
+def _data_files(folder: str) -> int:
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+
+
+def test_compaction_changes_no_row_and_the_stream_goes_on(spark, sf001, scratch, feed_chunks):
     folder, chunks = feed_chunks
-    _write_chunks(folder, chunks, 0, 1)
     out = os.path.join(scratch, "ingest")
-    feed_ops.start_feed_ingest(spark, folder, f"{out}/tables", f"{out}/cp").awaitTermination()
-    with pytest.raises(ValueError, match="checkpointed at"):
-        feed_ops.start_feed_ingest(spark, folder, f"{out}/tables", f"{out}/other_cp")
+    feed = feed_ops.IngestedFeed(spark, out)
+    _write_chunks(folder, chunks, 0, 4)
+    feed_ops.start_feed_ingest(spark, folder, out, max_files_per_trigger=1).awaitTermination()
+    tables_of = lambda: (_rows(feed.messages(), feed.messages().columns), _rows(feed.route_stats(), STATS_COLS))
+    before = tables_of()
+    # A compaction that stopped half way: files without the mark of success.
+    stopped = f"{feed.writes.folder}/write=0-3.stopped/part=flights"
+    os.makedirs(stopped)
+    with open(f"{stopped}/part-0.parquet", "wb") as file:
+        file.write(b"cut off")
+    assert tables_of() == before and feed.superseded() == []
+    feed.compact()
+    (compacted,) = feed.writes.current()
+    assert (compacted.first, compacted.last) == (0, 3) and len(feed.superseded()) == 4
+    assert _data_files(compacted.path.removeprefix("file:")) <= 4
+    assert tables_of() == before
+    feed.compact()
+    assert feed.writes.current() == [compacted]
+    _write_chunks(folder, chunks, 4, CHUNKS)
+    feed_ops.start_feed_ingest(spark, folder, out).awaitTermination()
+    batch = feed_ops.feed_flights(tables.feed(spark, sf001))
+    assert _rows(feed.flights(), FLIGHT_COLS) == _rows(batch, FLIGHT_COLS)
+    # Large writes stay as they are.
+    feed.compact(large_bytes=1)
+    assert feed.writes.current()[0] == compacted
+    assert _rows(feed.route_stats(), STATS_COLS) == _rows(route_stats(batch), STATS_COLS)
