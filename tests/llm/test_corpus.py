@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -216,11 +217,37 @@ def test_main_text_of_nested_articles():
     page = f"""<body><div class="no-sidebar"><article><header><h1>Headline</h1></header><div><p>Lead.</p></div>
     <section>{long * 4}</section><section><h2 id="search-results">Results</h2><div><p class="notice">End.</p></div></section>
     <div class="share_buttons">Share</div></article><div class="related-posts"><p>Other</p></div></div></body>"""
-    for html in (page, page.replace("article>", "main>").replace("header>", "div>")):
+    for html in (page, page.replace("article>", "main>")):
         blocks = html_text.main_text(html).split("\n\n")
         assert [b for b in blocks if len(b) < 20] == ["Headline", "Lead.", "Results", "End."] and len(blocks) == 8
 
 
+LONG = "<p>" + "Many words, in a long part, with commas. " * 30 + "</p>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<article><h1>Short</h1><p>News.</p></article><div class="thread">{LONG * 9}</div>', "Short|News."),
+        (f'<div class="post"><p>News.</p></div><div class="user-comments">{LONG * 9}</div>', "News."),
+        ("<main><header><h1>Head</h1></header><p>News.</p></main><header>Site</header>", "Head|News."),
+        ('<article><p>News of today.</p></article><article class="teaser"><p>Another article, longer than it.</p></article><p>© 2024 Us.</p>', "News of today."),
+        (f'<div id="page"><div><p>The lead.</p></div><div>{LONG}</div><p>(c) Us.</p><div><a href="/">More.</a></div></div>', f"The lead.|{LONG[3:-5]}"),
+        ('<article class="no-comments"><div class="with-sidebar"><p>News.</p></div><div class="page-sidebar-inner">x</div></article>', "News."),
+        ("a < b <!-- c --> d <e", "a < b d <e"),
+    ],
+)
+def test_main_text_of_page_shapes(page, text):
+    assert html_text.main_text(page).split("\n\n") == text.strip().split("|")
+
+
+@pytest.mark.parametrize("part", ["<div>", "<span>", "<a ", "<div>x.", "<p>x.</p>", "<li>x<div>", "<a href='>", "<!-", "<ul><li>"])
+def test_main_text_takes_time_in_proportion_to_the_page(part):
+    start = time.process_time()
+    html_text.main_text(part * 100_000)
+    assert time.process_time() - start < 10
+
+
 def test_repeated_lines(spark):
     texts = {1: "a\nb\nc\nd", 2: "x\na\n\n b\nc\nd\ny", 3: "a\nb", 4: None, 5: "r\nr\nr\nr\nr", 6: "b\nc\nq"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
