@@ -1,21 +1,22 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are learned: one from ordinary text, and one that
-adds what recurs in toxic text only.  Words enter them as codes of 16 bytes, so
-that a whole word matches or nothing does, however short it is or however its
-letters recur in other words.  A text is cut into windows, and each is
-compressed with both dictionaries.  The bytes that the toxic one saves are
-weighed against the number of windows, since long texts save a few by chance.
-The weights, and with them the threshold, are calibrated on documents that the
-dictionaries have not seen.
+One zstandard dictionary is trained on toxic text and one on ordinary text, in the
+same way: from whole texts, keeping the words and phrases that recur most.  Words
+enter them as codes of 16 bytes, so that a whole word matches or nothing does,
+however short it is or however its letters recur in other words.  A text is cut
+into windows, and each is compressed twice: with the ordinary dictionary and with
+the toxic one, which stands alone or before the ordinary one.  Together they show
+words that recur in toxic text only, apart they show phrases made of ordinary
+words.  What the toxic side saves in a window counts as far as it exceeds a
+threshold.  Documents that the dictionaries have not seen decide between the two
+ways, the threshold and the score's curve.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,16 @@ from pyspark.sql.functions import arrow_udf
 
 #: Words in a window.
 WINDOW = 16
-ORDINARY_BYTES = 64 << 10
+#: Ordinary text has many more different words that recur.
+ORDINARY_BYTES = 512 << 10
 TOXIC_BYTES = 64 << 10
-#: Different words before it that a word of toxic text needs to count as recurring.
-CONTEXTS = 3
+#: Bytes of the pieces that dictionaries are made of: single words where both stand together, else phrases of four.
+WORD_PIECE, PHRASE_PIECE = 16, 64
+#: Saved bytes in a window from which it may count.
+THRESHOLDS = tuple(range(0, 16, 2))
+#: Share of ordinary documents that may score 0.7 or more.
+FALSE_ALARMS = 0.02
+FOLDS = 3
 LEVEL = 9
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -60,26 +67,33 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 class Evidence:
-    """Bytes that the toxic dictionary saves in a text's windows, and the number of windows."""
+    """What the toxic side saves in a text beyond each threshold, weighed against the text's length."""
 
-    def __init__(self, ordinary: bytes, toxic: bytes):
-        self.both = (_compressor(ordinary).compress, _compressor(toxic + ordinary).compress) if ordinary and toxic else None
+    def __init__(self, ordinary: bytes, toxic: bytes, thresholds: tuple[int, ...] = THRESHOLDS):
+        self.thresholds = np.array(thresholds)
+        self.both = (_compressor(ordinary).compress, _compressor(toxic).compress) if ordinary and toxic else None
 
-    def __call__(self, text: str | None) -> tuple[int, int]:
-        windows = _windows(_words(text))
-        if not self.both:
-            return 0, len(windows)
+    def __call__(self, windows: list[bytes]) -> np.ndarray:
+        if not self.both or not windows:
+            return np.zeros(len(self.thresholds))
         plain, toxic = self.both
-        return sum(max(0, len(plain(x)) - len(toxic(x))) for x in windows), len(windows)
+        saved = np.array([len(plain(x)) - len(toxic(x)) for x in windows])
+        return np.maximum(saved[:, None] - self.thresholds, 0).sum(0) / np.sqrt(len(windows) + 4)
 
 
 @dataclass
 class ToxicityModel:
     ordinary: bytes
     toxic: bytes
+    threshold: int
     weights: np.ndarray
+    measure: Evidence | None = None
 
-    def score(self, evidence: list[tuple[int, int]]) -> np.ndarray:
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        """From 0 to 1; 0.7 and more is toxic."""
+        if self.measure is None:  # built where it is used: compressors do not travel
+            self.measure = Evidence(self.ordinary, self.toxic, (self.threshold,))
+        evidence = np.array([self.measure(_windows(_words(t)))[0] for t in texts], float)
         return _curve(_features(evidence) @ self.weights)
 
 
@@ -87,45 +101,60 @@ def _curve(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _features(evidence: list[tuple[int, int]]) -> np.ndarray:
-    """Saved bytes, windows in tens and a constant."""
-    saved, windows = np.array(evidence, float).reshape(-1, 2).T
-    return np.stack([saved, windows / 10, np.ones(len(saved))], 1)
+def _features(evidence: np.ndarray) -> np.ndarray:
+    """The evidence and a constant."""
+    return np.stack([evidence, np.ones(len(evidence))], 1)
 
 
-def dictionaries(texts: list[str], toxic: list[int]) -> tuple[bytes, bytes]:
-    """The contents of both dictionaries; empty where there is too little text to learn from."""
-    ordinary = [_words(t) for t, y in zip(texts, toxic, strict=True) if not y]
-    windows = [w for words in ordinary for w in _windows(words)]
+def dictionary(texts: list[list[bytes]], size: int, piece: int) -> bytes:
+    """What recurs most in the windows of ``texts``, by zstandard's trainer; empty without any words."""
+    windows = [w for text in texts for w in text]
     random.Random(0).shuffle(windows)
     try:
-        plain = zstandard.train_dictionary(ORDINARY_BYTES, windows).as_bytes()
-    except zstandard.ZstdError:  # too few samples to train on: the samples themselves serve
-        plain = b"".join(windows)[:ORDINARY_BYTES]
-    known = {w for words in ordinary for w in words}
-    # Counting different neighbours keeps copies of one document from making its rare words recur.
-    before = defaultdict(set)
-    for words in (_words(t) for t, y in zip(texts, toxic, strict=True) if y):
-        for previous, word in zip(["", *words], words, strict=False):
-            if word not in known:
-                before[word].add(previous)
-    recurring = sorted((len(x), w) for w, x in before.items() if len(x) >= CONTEXTS)
-    return plain, _coded([w for _, w in recurring])[-TOXIC_BYTES:]
+        found = zstandard.train_dictionary(size, windows, k=piece, d=8, f=20, split_point=1.0, accel=1).as_bytes()
+    except zstandard.ZstdError:  # too few samples to train on
+        found = b""
+    # Where little recurs, or few words do all the time, whole windows fill the rest.
+    return b"".join(windows)[: max(0, size - len(found))] + found
+
+
+def _sides(texts: list[list[bytes]], toxic: list[int], together: bool) -> tuple[bytes, bytes]:
+    """The contents that a window is compressed with: the ordinary side and the toxic one."""
+    ordinary, other = (
+        dictionary([t for t, y in zip(texts, toxic, strict=True) if y == label], size, WORD_PIECE if together else PHRASE_PIECE)
+        for label, size in ((0, ORDINARY_BYTES if together else TOXIC_BYTES), (1, TOXIC_BYTES))
+    )
+    return ordinary, other + ordinary if together and other else other
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Dictionaries from all texts, and a curve calibrated on each half with the other half's dictionaries."""
-    evidence = [(0, 0)] * len(texts)
-    for half in (0, 1):
-        measure = Evidence(*dictionaries(texts[half::2], toxic[half::2]))
-        evidence[1 - half :: 2] = [measure(t) for t in texts[1 - half :: 2]]
-    return ToxicityModel(*dictionaries(texts, toxic), _logistic(_features(evidence), np.array(toxic, float)))
+    """Dictionaries from all texts; the rest from each part of them under the other part's dictionaries."""
+    texts = [_windows(_words(t)) for t in texts]
+    y = np.array(toxic, float)
+    part = np.where(y > 0, np.cumsum(y), np.cumsum(1 - y)) % FOLDS  # each has its share of both
+    fits = []
+    for together in (True, False):
+        evidence = np.zeros((len(texts), len(THRESHOLDS)))
+        for fold in range(FOLDS):
+            others = np.flatnonzero(part != fold).tolist()
+            measure = Evidence(*_sides([texts[i] for i in others], [toxic[i] for i in others], together))
+            for i in np.flatnonzero(part == fold).tolist():
+                evidence[i] = measure(texts[i])
+        for threshold, column in zip(THRESHOLDS, evidence.T, strict=True):
+            weights = _logistic(_features(column), y)
+            misfit = -np.log(np.abs(_curve(_features(column) @ weights) - (1 - y))).sum()
+            fits.append((weights[0] < 0, misfit, together, threshold, weights, column))
+    _, _, together, threshold, weights, column = min(fits, key=lambda f: f[:2])
+    if weights[0] > 0 and (y == 0).any():
+        # The curve keeps its slope and moves to where few ordinary documents pass.
+        weights = np.array([weights[0], np.log(0.7 / 0.3) - weights[0] * (np.quantile(column[y == 0], 1 - FALSE_ALARMS) + 1e-6)])
+    return ToxicityModel(*_sides(texts, toxic, together), threshold, weights)
 
 
 def _logistic(rows: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
     """Weights of a logistic regression by Newton's method."""
     if not 0 < y.sum() < len(y):
-        return np.array([0.0, 0.0, 5.0 if y.any() else -5.0])
+        return np.array([0.0, 5.0 if y.any() else -5.0])
     found = np.zeros(rows.shape[1])
     for _ in range(100):
         p = _curve(rows @ found)
@@ -158,8 +187,7 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
 
     @arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = Evidence(model.ordinary, model.toxic)
         for batch in batches:
-            yield pa.array(model.score([measure(t.as_py()) for t in batch]), pa.float64())
+            yield pa.array(model.scores(t.as_py() for t in batch), pa.float64())
 
     return scored(text)

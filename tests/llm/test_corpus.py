@@ -129,11 +129,25 @@ def test_toxicity_on_held_out_texts():
 
     labels = [i % 5 == 0 for i in range(400)]
     model = toxicity.fit([text(y) for y in labels], list(map(int, labels)))
-    measure = toxicity.Evidence(model.ordinary, model.toxic)
-    scores = model.score([measure(text(y)) for y in labels])
+    scores = model.scores(text(y) for y in labels)
     assert ((scores >= 0.7) == np.array(labels)).mean() > 0.97
-    assert 0 <= model.score([measure(None)])[0] < 0.7
-    assert toxicity.fit([], []).score([(0, 0)])[0] < 0.7
+    assert (model.scores([None, "", "12 !"]) < 0.7).all()
+    assert toxicity.fit([], []).scores(["a"])[0] < 0.7
+
+
+def test_toxicity_of_phrases_made_of_ordinary_words():
+    rng = random.Random(1)
+    words = ["".join(rng.choices("aeioustrn", k=6)) for _ in range(400)]
+    phrases = [rng.choices(words, k=8) for _ in range(50)]
+
+    def text(toxic):
+        parts = (rng.choice(phrases) if toxic and rng.random() < 0.5 else rng.choices(words, k=8) for _ in range(10))
+        return " ".join(word for part in parts for word in part)
+
+    labels = [i % 3 == 0 for i in range(900)]
+    texts = [text(y) for y in labels]
+    toxic = toxicity.fit(texts[:600], list(map(int, labels[:600]))).scores(texts[600:]) >= 0.7
+    assert toxic[::3].mean() > 0.9 and toxic[1::3].mean() < 0.1
 
 
 def test_language_on_held_out_texts(spark):
