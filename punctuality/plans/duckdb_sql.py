@@ -489,6 +489,25 @@ UNION ALL
 SELECT msg_id, 'quarantine', received_at, NULL, NULL, NULL, NULL, NULL, value, fault
 FROM feed_classified WHERE fault IS NOT NULL AND fault <> 'header'"""
 
+_FLIGHT_NAMES = ", ".join(
+    f"replace(f[{at}], chr(34), '') AS {name}" for at, name in ((6, "flight_date"), (7, "carrier"), (11, "flight_num"))
+)
+
+CURRENT_FLIGHTS = f"""WITH {FLIGHTS_CTE}, {FEED_CTE},
+taken AS (
+    SELECT {_FLIGHT_NAMES}, origin_id, dest_id, delay, is_cancelled, is_delayed,
+           line_id, NULL AS msg_id, NULL AS received_at, regexp_extract(src_file, '^ontime_([0-9]+)_', 1) AS delivery
+    FROM flights JOIN flight_fields USING (line_id)
+    UNION ALL
+    SELECT {_FLIGHT_NAMES}, origin_id, dest_id, delay, is_cancelled, is_delayed, NULL, msg_id, g.received_at, NULL
+    FROM feed_flights g JOIN feed_split USING (msg_id)
+)
+SELECT flight_date, carrier, flight_num, origin_id, dest_id, delay, is_cancelled, is_delayed, line_id, msg_id
+FROM taken
+QUALIFY row_number() OVER (
+    PARTITION BY flight_date, carrier, flight_num, origin_id, dest_id
+    ORDER BY received_at DESC NULLS LAST, msg_id DESC NULLS LAST, delivery DESC, line_id DESC) = 1"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "scan_flights": SCAN_FLIGHTS,
@@ -544,4 +563,5 @@ BY_JOB = {
     "withdraw_stats_batch": WITHDRAW_STATS_BATCH,
     "route_stats_store_versions": ROUTE_STATS_STORE_VERSIONS,
     "compact_feed_tables": COMPACT_FEED_TABLES,
+    "current_flights": CURRENT_FLIGHTS,
 }

@@ -16,6 +16,7 @@ from punctuality.functions.fields import carrier_of
 from punctuality.operators import airports as airport_ops
 from punctuality.operators import audit, carriers, flights as flight_ops, stats
 from punctuality.plans import report
+from punctuality.plans.current import CurrentFlights
 from punctuality.plans.deliveries import DeliveredFlights
 from punctuality.plans.store import RouteStatsStore
 from punctuality.sources import lines as line_io
@@ -447,3 +448,11 @@ def route_report_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _flights(spark, tables_dir).select(*flight_ops.FLIGHT_COLUMNS)
     fed = feed_ops.feed_flights(tables.feed(spark, tables_dir)).select(*flight_ops.FLIGHT_COLUMNS)
     return report.route_report_rows(base.unionByName(fed), _lookup(spark, tables_dir))
+
+
+def current_flights(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep each flight of the files and the feed once, as its latest line has it."""
+    current = CurrentFlights(spark, _out(spark, "current_flights", store_dir))
+    current.take_in_files(tables.flight_lines(spark, tables_dir))
+    current.take_in_feed(tables.feed(spark, tables_dir))
+    return current.table()

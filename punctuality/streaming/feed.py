@@ -23,7 +23,7 @@ micro-batch.  No watermark is set: lines dated long before their receipt count.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,21 +63,23 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
-def first_flights(classified: DataFrame) -> DataFrame:
+def first_flights(classified: DataFrame, **more: Column) -> DataFrame:
     """Well-formed flight messages of classified feed rows, one row per ``msg_id``.
 
+    ``more`` names further columns, computed from the split line ``fields``.
+
     Copies of a message carry the same value, so they parse alike and the
-    minimum of each typed column is the message's value.  Every aggregated
-    column is fixed-width, so Spark runs a hash aggregation with partial
+    minimum of each column is the message's value.  Every typed column
+    is fixed-width, so Spark runs a hash aggregation with partial
     aggregation, and the shuffle carries a few dozen bytes per message
     instead of the line text.
     """
     data = classified.where(F.col("kind") == "data").select(
-        "msg_id", "received_at", *flight_columns("fields")
+        "msg_id", "received_at", *(c.alias(name) for name, c in more.items()), *flight_columns("fields")
     )
     return data.groupBy("msg_id").agg(
         F.min("received_at").alias("received_at"),
-        *[F.min(c).alias(c) for c in FLIGHT_COLUMNS],
+        *[F.min(c).alias(c) for c in (*more, *FLIGHT_COLUMNS)],
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from punctuality.functions.fields import FLIGHT_HEADER, carrier_of
 from punctuality.operators import audit, carriers, flights, stats
 from punctuality.plans import report
+from punctuality.plans.current import CurrentFlights
 from punctuality.plans.deliveries import DeliveredFlights
 
 FLIGHTS = "origin_id int, dest_id int, delay double, is_cancelled boolean, is_delayed boolean"
@@ -115,6 +116,29 @@ def test_a_bad_delivery_stores_nothing(spark, scratch):
         store.take_in(lines_of(spark, [("other.csv", line())]))
 
 
+def test_a_later_line_replaces_a_flight_in_any_order(spark, scratch):
+    files = spark.createDataFrame(
+        [
+            (1, "ontime_201502_0001.csv", line(delay="5.00")), (9, "ontime_201501_0001.csv", line(delay="4.00")),
+            (2, "ontime_201501_0001.csv", line(o=3, delay="1.00")), (3, "ontime_201501_0001.csv", line(o=3)),
+            (4, "ontime_201501_0001.csv", FLIGHT_HEADER),
+        ],
+        "line_id bigint, src_file string, value string",
+    )
+    feed = spark.createDataFrame(
+        [(7, dt.datetime(2016, 1, 1), line(delay="8.00")), (6, dt.datetime(2016, 1, 1), line(delay="9.00")), (5, dt.datetime(2016, 1, 2), "bad")],
+        "msg_id bigint, received_at timestamp_ntz, value string",
+    )
+    expected = [(1, 8.0, None, 7), (3, 0.0, 3, None)]
+    for name, steps in {"a": "fm", "b": "mfmf"}.items():
+        current = CurrentFlights(spark, os.path.join(scratch, name))
+        for step in steps:
+            current.take_in_files(files) if step == "f" else current.take_in_feed(feed)
+        current.compact()
+        assert len(current.writes.current()) == 1 and current.writes.last() == 1  # repeats write nothing
+        assert sorted((r.origin_id, r.delay, r.line_id, r.msg_id) for r in current.table().collect()) == expected
+
+
 ROWS = "max_delay double, delayed_pct double, cancelled_pct double, origin_id int, origin_name string, dest_id int, dest_name string"
 
 
