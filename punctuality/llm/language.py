@@ -16,18 +16,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and a few numbers such as ½ that are neither digits nor letters.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _SPACES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Texts scored by one matrix product, and the bytes of a text looked up at once.
 BATCH = 128
 CHUNK = 1 << 20
 
 
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text or ""))
+
+
 def _codes(text: str) -> Iterator[np.ndarray]:
     """A number per n-gram occurrence; numbers of different lengths never meet."""
     letters = b" " + b" ".join(text.lower().encode("utf-8", "surrogatepass").translate(_SPACES).split()) + b" "
@@ -62,7 +67,7 @@ class LanguageModel:
             root = np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
             found = (present / root) @ self.weights + self.bias
             for i, text in enumerate(batch):
-                if self.languages and text and _LETTER.search(text):
+                if self.languages and has_letter(text):
                     best = int(found[i].argmax())
                     names.append(self.languages[best])
                     scores[at + i] = np.clip((found[i, best] + 1) / 2, 0, 1)
@@ -108,11 +113,12 @@ def train(labelled: DataFrame, *, per_language: int = 400) -> LanguageModel:
     Rows without text or language are left out; without any row the model
     knows no language and answers ``und``.
     """
-    from pyspark.sql import Window
-
+    usable = labelled.where("text is not null and lang is not null").select("doc_id", "lang")
+    # A few times as many rows as needed, by hash, so that no task ranks all rows of a large language.
+    share = F.least(F.lit(1.0), 4.0 * per_language / F.col("count"))
     ranked = (
-        labelled.where("text is not null and lang is not null")
-        .select("doc_id", "lang")
+        usable.join(usable.groupBy("lang").count(), "lang")
+        .where(F.xxhash64("doc_id") <= share * 2.0**64 - 2.0**63)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
         .where(F.col("rank") <= per_language)
     )

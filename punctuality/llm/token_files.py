@@ -119,6 +119,29 @@ def read_token_files(spark: SparkSession, folder: str, *, ids: bool = True) -> D
     )
 
 
+class MappedShard:
+    """One token file, mapped into memory: only what is used is read.
+
+    ``tokens`` holds the ids of all documents one after another.  Document ``i``
+    has ``tokens[offsets[i]:offsets[i + 1]]``, its end id included, and the id
+    ``doc_ids[i]``, which is ``NULL_ID`` for none.  For training jobs on a machine
+    that sees the file as a local path.
+    """
+
+    def __init__(self, path: str):
+        self.bytes = np.memmap(path, np.uint8, "r")
+        width, n_docs = self.bytes[-16:].view("<i8").tolist()
+        tail = self.bytes[-8 * (2 * n_docs + 3) :].view("<i8")
+        self.offsets, self.doc_ids = tail[: n_docs + 1], tail[n_docs + 1 : -2]
+        self.tokens = self.bytes[: int(self.offsets[-1]) * width].view(f"<u{width}")
+
+    def __len__(self) -> int:
+        return len(self.doc_ids)
+
+    def __getitem__(self, place: int) -> np.ndarray:
+        return self.tokens[self.offsets[place] : self.offsets[place + 1]]
+
+
 def _rows(shard: int, seq, bodies: list[bytes]) -> pa.RecordBatch:
     columns = [pa.array([shard] * len(bodies), pa.int32()), pa.array(seq, pa.int64()), pa.array(bodies, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["shard", "seq", "body"])

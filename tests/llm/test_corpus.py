@@ -5,6 +5,7 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import time
@@ -286,6 +287,21 @@ def test_repeated_sentences_within_lines(spark):
     assert got == {i: (t, 1, 0) for i, t in texts.items()} | changed
 
 
+def test_mapped_shards_hold_the_same_tokens(spark, scratch, tokenizer):
+    path, whole = tokenizer
+    docs = odd_documents(spark)
+    token_files.write_token_files(docs, f"{scratch}/t", path, 2, by_word=True, shard_text_bytes=3000)
+    files = sorted(glob.glob(f"{scratch}/t/files/shard=*/part-*"), key=lambda f: int(f.split("shard=")[1].split("/")[0]))
+    shards = [token_files.MappedShard(f) for f in files]
+    got = [(int(s.doc_ids[i]), s[i].tolist()) for s in shards for i in range(len(s))]
+    expected = sorted((r[0], r[1] or "") for r in docs.collect())
+    assert len(shards) > 1 and got == [(i, [*whole.encode(t, add_special_tokens=False).ids, 2]) for i, t in expected]
+
+
+def test_only_letters_have_a_language():
+    assert [language.has_letter(t) for t in ("12 ½", "² ①", "_", "", None, "½ ñ", "語")] == [False] * 5 + [True] * 2
+
+
 def test_token_files_keep_training_order(spark, scratch):
     rows = [(i, f"{'word ' * (i % 7 + 1)}{i}", "en", "ab"[i % 2], 1) for i in range(300)]
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), scratch).cache()
