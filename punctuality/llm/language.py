@@ -54,8 +54,8 @@ class LanguageModel:
 
     def lookup(self) -> np.ndarray:
         """The place of each possible n-gram in ``grams``; the last place stands for all others."""
-        table = np.full(1 << 24, len(self.grams), np.int32)
-        table[self.grams] = np.arange(len(self.grams), dtype=np.int32)
+        table = np.full(1 << 24, len(self.grams), np.uint16 if len(self.grams) < 1 << 16 else np.int32)
+        table[self.grams] = np.arange(len(self.grams))
         return table
 
     def predict(self, texts: list[str | None], table: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -135,7 +135,9 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = model.lookup()
         for batch in batches:
-            names, scores = model.predict(batch.to_pylist(), table)
+            # Only a part of the texts is held a second time, as Python strings.
+            parts = [model.predict(batch.slice(at, BATCH).to_pylist(), table) for at in range(0, len(batch), BATCH)]
+            names, scores = [n for names, _ in parts for n in names], np.concatenate([np.empty(0), *(s for _, s in parts)])
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return predicted(text)

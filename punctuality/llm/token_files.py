@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 
 from punctuality.llm.encoder import shared_encoder
 
+#: Documents whose ids a task holds before they go on to the file.
+ENCODED_AT_ONCE = 2500
 #: A null document id.
 NULL_ID = np.iinfo(np.int64).min
 
@@ -74,7 +76,7 @@ def write_token_files(
         end = np.array(end_id, dtype).tobytes()
         shard, seq = TaskContext.get().partitionId(), 0
         lengths, doc_ids = [], []
-        for batch in batches:
+        for batch in (b.slice(at, ENCODED_AT_ONCE) for b in batches for at in range(0, b.num_rows, ENCODED_AT_ONCE)):
             ids, places = encoder.encode(batch.column("text"))
             ids = ids.astype(dtype, copy=False)
             bodies = [(ids[a:b].tobytes() + end)[:-1] for a, b in pairwise(places.tolist())]
