@@ -117,7 +117,7 @@ def train(labelled: DataFrame, *, per_language: int = 400) -> LanguageModel:
     # A few times as many rows as needed, by hash, so that no task ranks all rows of a large language.
     share = F.least(F.lit(1.0), 4.0 * per_language / F.col("count"))
     ranked = (
-        usable.join(usable.groupBy("lang").count(), "lang")
+        usable.join(F.broadcast(usable.groupBy("lang").count()), "lang")  # a row per language, as the model has
         .where(F.xxhash64("doc_id") <= share * 2.0**64 - 2.0**63)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
         .where(F.col("rank") <= per_language)
