@@ -12,7 +12,7 @@ expressions, so Catalyst plans it and the same code runs on a laptop or a
 cluster.  Subpackages:
 
 * ``functions``  column expressions for the line grammar and the report format
-* ``sources``    line readers, the table-folder convention, sinks and commit logs
+* ``sources``    line readers, the table-folder convention, sinks and numbered writes
 * ``operators``  parsing, aggregation, lookup joins and audits over DataFrames
 * ``plans``      whole jobs over a folder of tables, one function per job
 * ``streaming``  the feed: validation, exactly-once ingest and streamed statistics
