@@ -2,151 +2,214 @@
 
 Words are lower-cased and stripped of ASCII punctuation.  Spaced seeds hash the
 words at a few fixed places of a short window and ignore the places between, so
-a replaced word spoils few of them.  Hashes of the training text are joined
-with those of the benchmark, and around each hit the two word sequences are
-compared along their whole common stretch.
+a replaced word spoils few of them.  Seeds of the training texts are joined with
+those of the benchmark, and around each hit the two word sequences are compared
+along their whole common stretch.
+
+Most seeds of a training text occur nowhere in the benchmark.  A bit table of
+fixed size tells so before the join, which then moves only the few that may hit.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from punctuality.llm.storage import stored
+
 #: Word places that each seed compares.  Together they hit every overlap of 13
 #: words with 2 replaced, and of 15 words with 3 replaced.
 SEEDS = ((0, 3, 4, 5, 6), (0, 2, 3, 4, 7), (0, 1, 5, 6, 7))
 MIN_WORDS = 13
 MIN_SAME = 0.8
-#: Benchmark words that are sent to the executors at once.
-BLOCK_WORDS = 1_000_000
+
+#: The bit table takes 4 MB, whatever the benchmark's size; a large benchmark only fills it more.
+FILTER_BITS = 25
+#: Bits in one value of Spark's bitmap functions.
+_BITMAP = 32768
+#: Rows that meet one very common seed or item are dealt over so many tasks.
+SPREAD = 8
 
 _PLAIN = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+SEEDS_TYPE = "array<struct<seed: long, place: int>>"
+OVERLAPS_TYPE = "array<struct<item_id: long, first_word: int, last_word: int, n_same: int>>"
+_SEED = pa.struct([("seed", pa.int64()), ("place", pa.int32())])
+_OVERLAP = pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("n_same", pa.int32())])
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PLAIN).split()
 
 
-def _seed_hashes(ids: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
-    n = len(ids) - places[-1]
+class _WordHashes(dict):
+    """64-bit hashes of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        return found
+
+    def of(self, text: str | None) -> np.ndarray:
+        words = words_of(text)
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def _seed_hashes(words: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
+    n = len(words) - places[-1]
     if n <= 0:
         return np.empty(0, np.uint64)
     found = np.zeros(n, np.uint64)
     for place in places:
-        found = (found ^ ids[place : place + n]) * _STEP
+        found = (found ^ words[place : place + n]) * _STEP
         found ^= found >> np.uint64(29)
     return found
 
 
-class BenchmarkIndex:
-    """The seeds of a block of benchmark items, as ``(item_id, text)``."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.item_ids = [i for i, _ in items]
-        split = [words_of(t) for _, t in items]
-        self.vocabulary: dict[bytes, int] = {}
-        for word in (w for words in split for w in words):
-            self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
-        self.items = [np.array([self.vocabulary[w] for w in words], np.uint64) for words in split]
-        self.seeds = []
-        for places in SEEDS:
-            per_item = [_seed_hashes(ids, places) for ids in self.items]
-            hashes = np.concatenate([np.empty(0, np.uint64), *per_item])
-            item = np.repeat(np.arange(len(items)), [len(x) for x in per_item])
-            at = np.concatenate([np.empty(0, np.int64), *(np.arange(len(x)) for x in per_item)]).astype(np.int64)
-            order = np.argsort(hashes, kind="stable")
-            self.seeds.append((places, hashes[order], item[order], at[order]))
-
-    def filters(self) -> list[np.ndarray]:
-        """For each seed, which leading bits of a hash occur at all."""
-        tables = []
-        for _, hashes, _, _ in self.seeds:
-            table = np.zeros(1 << _FILTER_BITS, bool)
-            table[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            tables.append(table)
-        return tables
-
-    def overlaps(self, text: str | None, filters: list[np.ndarray]) -> list[dict]:
-        """The longest overlap with each item that the text contains."""
-        words = words_of(text)
-        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
-        lines = set()
-        for (places, hashes, item, at), table in zip(self.seeds, filters, strict=True):
-            own = _seed_hashes(ids, places)
-            maybe = np.flatnonzero(table[own >> np.uint64(64 - _FILTER_BITS)])
-            low = np.searchsorted(hashes, own[maybe], "left")
-            count = np.searchsorted(hashes, own[maybe], "right") - low
-            here = np.repeat(maybe, count)
-            hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            lines.update(zip(item[hit].tolist(), (here - at[hit]).tolist(), strict=True))
-        best: dict[int, dict] = {}
-        for item, shift in lines:
-            found = self._compare(ids, item, shift)
-            if found and (item not in best or (found["n_same"], -found["first_word"]) > (best[item]["n_same"], -best[item]["first_word"])):
-                best[item] = found
-        return [best[k] for k in sorted(best)]
-
-    def _compare(self, ids: np.ndarray, item: int, shift: int) -> dict | None:
-        """The longest stretch with enough equal words when the item starts at word ``shift``."""
-        own = self.items[item]
-        first, last = max(0, shift), min(len(ids), shift + len(own))
-        same = ids[first:last] == own[first - shift : last - shift]
-        # Sums never negative: the share of equal words is at least MIN_SAME.
-        sums = np.concatenate([[0], np.cumsum(np.where(same, 1 - MIN_SAME, -MIN_SAME))]) + 1e-9 * np.arange(len(same) + 1)
-        best_after = np.maximum.accumulate(sums[::-1])[::-1]
-        ends = len(sums) - np.searchsorted(best_after[::-1], sums, "left") - 1
-        start = int((ends - np.arange(len(sums))).argmax())
-        hits = np.flatnonzero(same[start : ends[start]])
-        if not len(hits) or hits[-1] - hits[0] + 1 < min(MIN_WORDS, len(own)):
-            return None
-        return {
-            "item_id": self.item_ids[item],
-            "first_word": first + start + int(hits[0]),
-            "last_word": first + start + int(hits[-1]),
-            "n_same": len(hits),
-        }
+def _masks(n_words: int) -> tuple[tuple[int, ...], ...]:
+    """The seeds of an item: one too short for ``SEEDS`` is compared word for word."""
+    return SEEDS if n_words > SEEDS[0][-1] else (tuple(range(n_words)),)
 
 
-_OVERLAP = pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("n_same", pa.int32())])
+def _seed_lists(per_text: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """An array of seeds with their places for each text."""
+    ends = np.cumsum([0, *(len(seeds) for seeds, _ in per_text)])
+    seeds = np.concatenate([np.empty(0, np.uint64), *(s for s, _ in per_text)]).view(np.int64)
+    places = np.concatenate([np.empty(0, np.int32), *(p for _, p in per_text)]).astype(np.int32)
+    values = pa.StructArray.from_arrays([pa.array(seeds), pa.array(places)], fields=list(_SEED))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
 
-def _overlaps_with(index: BenchmarkIndex, text: Column | str) -> Column:
-    @arrow_udf("array<struct<item_id: long, first_word: int, last_word: int, n_same: int>>")
+def _item_words(texts: pa.Array) -> pa.Array:
+    known = _WordHashes()
+    return pa.array([known.of(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+
+def _item_seeds(items: pa.Array) -> pa.Array:
+    found = []
+    for item in items:
+        words = np.array(item.as_py(), np.int64).view(np.uint64)
+        per_mask = [_seed_hashes(words, places) for places in _masks(len(words))]
+        found.append((np.concatenate(per_mask), np.concatenate([np.arange(len(seeds)) for seeds in per_mask])))
+    return _seed_lists(found)
+
+
+def _text_seeds(text: Column | str, occurring: np.ndarray, short_items: list[int]) -> Column:
+    """The seeds of a text that may occur in the benchmark."""
+    masks = [*SEEDS, *(places for n in short_items for places in _masks(n))]
+
+    @arrow_udf(SEEDS_TYPE)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filters = index.filters()
-        for batch in batches:
-            yield pa.array([index.overlaps(t.as_py(), filters) for t in batch], pa.list_(_OVERLAP))
+        for texts in batches:
+            known = _WordHashes()
+            rows = []
+            for value in texts:
+                words = known.of(value.as_py())
+                seeds, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                for places in masks:
+                    own = _seed_hashes(words, places)
+                    bit = own >> np.uint64(64 - FILTER_BITS)
+                    hits = np.flatnonzero(occurring[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                    seeds.append(own[hits])
+                    at.append(hits)
+                rows.append((np.concatenate(seeds), np.concatenate(at)))
+            yield _seed_lists(rows)
 
     return found(text)
 
 
-def benchmark_overlaps(text: Column | str, benchmark: DataFrame) -> Column:
-    """The benchmark passages in each whole text: an array, empty for a clean, empty or null text.
+def _occurring(seeds: DataFrame) -> np.ndarray:
+    """A bit for each possible start of a seed: whether any seed begins with it."""
+    start = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
+    part = F.floor(start / _BITMAP)
+    # Spark counts the places of a bitmap from 1.
+    bits = seeds.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(start + 1)).alias("bits"))
+    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in bits.toLocalIterator():
+        at = row["part"] * _BITMAP // 8
+        table[at : at + _BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
+    return table
 
-    Each element names the ``item_id``, the first and last word of the overlap
-    in the text (counted from 0) and how many of its words are the same.  An
-    overlap has at least ``MIN_WORDS`` words, or the whole item if that is
-    shorter, and ``MIN_SAME`` of them agree.  ``benchmark`` has ``item_id`` and
-    ``text``; it may be of any size, since it is sent out in blocks of
-    ``BLOCK_WORDS`` words.  Items without text, or with fewer words than a
-    seed spans, are too short to tell from chance and match nothing.
+
+def _spread_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join on ``key`` in which the rows of one very common key go to several tasks."""
+    copies = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return many.withColumn("part", F.pmod("row1", F.lit(SPREAD)).cast("int")).join(copies, [key, "part"]).drop("part")
+
+
+def _compare(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
+    """The longest stretch with enough equal words when the item starts at word ``shift``.
+
+    Returns how many words are equal, and the first and last of them.
+    """
+    first, last = max(0, shift), min(len(words), shift + len(item))
+    same = words[first:last] == item[first - shift : last - shift]
+    # Sums never negative: the share of equal words is at least MIN_SAME.
+    sums = np.concatenate([[0], np.cumsum(np.where(same, 1 - MIN_SAME, -MIN_SAME))]) + 1e-9 * np.arange(len(same) + 1)
+    best_after = np.maximum.accumulate(sums[::-1])[::-1]
+    ends = len(sums) - np.searchsorted(best_after[::-1], sums, "left") - 1
+    start = int((ends - np.arange(len(sums))).argmax())
+    hits = np.flatnonzero(same[start : ends[start]])
+    if not len(hits) or hits[-1] - hits[0] + 1 < min(MIN_WORDS, len(item)):
+        return None
+    return len(hits), first + start + int(hits[0]), first + start + int(hits[-1])
+
+
+def _verified(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+    """The longest overlap of each text with each candidate item."""
+    known = _WordHashes()
+    found = []
+    for text, items in zip(texts, candidates, strict=True):
+        overlaps = []
+        words = known.of(text.as_py()).view(np.int64)
+        for item in items.as_py() or ():
+            own = np.array(item["words"], np.int64)
+            compared = [c for shift in item["shifts"] if (c := _compare(words, own, shift))]
+            if compared:
+                n_same, first, last = max(compared, key=lambda c: (c[0], -c[1]))
+                overlaps.append({"item_id": item["item_id"], "first_word": first, "last_word": last, "n_same": n_same})
+        found.append(sorted(overlaps, key=lambda o: (o["item_id"] is None, o["item_id"], o["first_word"])))
+    return pa.array(found, pa.list_(_OVERLAP))
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, shortest_item: int = 5) -> DataFrame:
+    """Each row of ``docs`` (``doc_id``, ``text``, any others) as ``doc``, with the benchmark passages in its whole text.
+
+    ``overlaps`` is an array, empty for a clean, empty or null text.  Each element
+    names the ``item_id``, the first and last word of the overlap in the text
+    (counted from 0) and how many of its words are the same.  An overlap has at
+    least ``MIN_WORDS`` words, or the whole item if that is shorter, and
+    ``MIN_SAME`` of them agree; items of six words or fewer must occur word for
+    word.  ``benchmark`` has ``item_id`` and ``text`` and may be of any size;
+    equal rows count once.  Items of fewer than ``shortest_item`` words say
+    nothing about where a text comes from and match nothing.
     """
-    columns, block, size = [], [], 0
-    for item_id, item in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        words = len(words_of(item))
-        if block and size + words > BLOCK_WORDS:
-            columns.append(_overlaps_with(BenchmarkIndex(block), text))
-            block, size = [], 0
-        block.append((item_id, item))
-        size += words
-    columns.append(_overlaps_with(BenchmarkIndex(block), text))
-    return F.concat(*columns) if len(columns) > 1 else columns[0]
+    items = benchmark.select(F.col("item_id").cast("long"), arrow_udf(_item_words, "array<long>")("text").alias("words"))
+    items = items.where(F.size("words") >= max(1, shortest_item)).distinct()
+    items = stored(items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words"), "benchmark_items")
+    seeds = items.select("item", F.explode(arrow_udf(_item_seeds, SEEDS_TYPE)("words")).alias("at")).select("item", "at.seed", F.col("at.place").alias("item_place"))
+    n_words = F.size("words")
+    short = [r[0] for r in items.where(n_words <= SEEDS[0][-1]).select(n_words).distinct().collect()]
+
+    # Two hashes tell rows apart; equal rows share their candidates.
+    row = (F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "text", "doc_id"))
+    found = docs.select(row[0].alias("row1"), row[1].alias("row2"), F.explode(_text_seeds("text", _occurring(seeds), short)).alias("at"))
+    hits = _spread_join(found.select("row1", "row2", "at.seed", "at.place"), seeds, "seed")
+    shifts = hits.groupBy("row1", "row2", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
+    candidates = (
+        _spread_join(shifts, items, "item")
+        .groupBy("row1", "row2")
+        .agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("candidates"))
+    )
+    # Once stored, their size is known: few go to all tasks, and only many make the texts move.
+    candidates = stored(candidates, "benchmark_candidates")
+    rows = docs.select(F.struct("*").alias("doc"), row[0].alias("own1"), row[1].alias("own2"))
+    joined = rows.join(candidates, (F.col("own1") == F.col("row1")) & (F.col("own2") == F.col("row2")), "left")
+    text = F.when(F.col("candidates").isNotNull(), F.col("doc.text"))
+    return joined.select("doc", arrow_udf(_verified, OVERLAPS_TYPE)(text, "candidates").alias("overlaps"))

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 WINDOW = 3
+#: So many of the most frequent windows are each dealt over ``SPREAD`` tasks.  Any other
+#: window has at most a thousandth of all rows.
+COMMON = 1000
+SPREAD = 64
 #: The end of a sentence within a line, for Java's and Python's expressions alike.
 SENTENCE_END = r"""[.!?…؟।]["')\]”’»]*(?= )|[。！？]["')\]”’»」』）]*"""
 _SENTENCE_END = re.compile(SENTENCE_END)
@@ -54,12 +58,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "text_hash", "place")
     repeated = (
         windows.groupBy("window")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last")
-        .select("window", "first")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+        .where("n > 1 and first <> last")
     )
+    common = F.broadcast(repeated.orderBy(F.desc("n"), "window").limit(COMMON).select("window", F.lit(True).alias("common")))
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "place"), F.lit(SPREAD))).otherwise(0).cast("int")
+    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    windows = windows.join(common, "window", "left").withColumn("part", part).drop("common")
+    repeated = repeated.join(common, "window", "left").select("window", F.explode(parts).alias("part"), "first")
     same_doc = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    later = windows.join(repeated, "window").where(~(same_doc & (F.col("place") == F.col("first.place"))))
+    later = windows.join(repeated, ["window", "part"]).where(~(same_doc & (F.col("place") == F.col("first.place"))))
     # Sentences that the window's first place holds itself stay.
     start = F.when(same_doc, F.greatest("place", F.col("first.place") + WINDOW)).otherwise(F.col("place"))
     covered = (

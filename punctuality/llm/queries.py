@@ -56,9 +56,9 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain a benchmark passage: one row per document and item."""
-    overlaps = decontaminate.benchmark_overlaps("text", table(spark, sf_dir, "benchmark"))
-    found = table(spark, sf_dir, "documents").select("doc_id", F.explode(overlaps).alias("overlap"))
-    return found.select("doc_id", "overlap.*")
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = decontaminate.benchmark_overlaps(docs, table(spark, sf_dir, "benchmark"))
+    return found.select("doc.doc_id", F.explode("overlaps").alias("overlap")).select("doc_id", "overlap.*")
 
 
 def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:

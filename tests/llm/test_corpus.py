@@ -93,11 +93,57 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
             hit[len(texts)] = item
             texts[len(texts)] = f"{word()} {word()}, {' '.join(words).upper()}! {word()}"
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = decontaminate.benchmark_overlaps("text", spark.createDataFrame(items, "item_id long, text string"))
-    rows = docs.select("doc_id", F.explode(found).alias("o")).select("doc_id", "o.*").collect()
+    found = decontaminate.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string"))
+    rows = found.select("doc.doc_id", F.explode("overlaps").alias("o")).select("doc_id", "o.*").collect()
     assert {r.doc_id: r.item_id for r in rows} == hit
 
 
+def test_benchmark_overlaps_match_brute_force(spark):
+    rng = random.Random(5)
+    words = lambda n: [rng.choice("abcdefghijkl") * 2 for _ in range(n)]
+    items = [(i, words(n)) for i, n in enumerate((6, 8, 13, 20, 45))] + [(7, words(2))]
+    texts = [words(rng.randrange(60)) for _ in range(40)]
+    for i, (_, item) in enumerate(items * 6):
+        copy = [*item]
+        if len(item) >= 13:
+            for at in rng.sample(range(len(item)), 2):
+                copy[at] = "zz"
+        texts[i][5:5] = copy[rng.randrange(3) if len(item) > 20 else 0 :]
+    rows = [(i, " ".join(t), "x") for i, t in enumerate(texts)]
+    rows += [(None, rows[2][1], None), (None, rows[2][1], None), (99, None, "x"), (98, "", "x")]
+    # Extra columns may have the names that the join uses.
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row1 string").withColumn("overlaps", F.lit(1))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items] * 2 + [(8, None), (None, "")], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(docs, benchmark).collect()
+    assert sorted(map(str, (r.doc for r in found))) == sorted(map(str, docs.collect()))
+
+    by_id = dict(items)
+    for row in found:
+        own = (row.doc.text or "").split()
+        for o in row.overlaps:
+            n = o.last_word - o.first_word + 1
+            assert n >= min(13, len(by_id[o.item_id])) and o.n_same >= 0.8 * n
+        close = set()
+        for item_id, item in items:
+            n = min(13, len(item))
+            allowed = 2 if n == 13 else 0
+            for a in range(len(item) - n + 1):
+                for b in range(len(own) - n + 1):
+                    same = [x == y for x, y in zip(item[a : a + n], own[b : b + n], strict=True)]
+                    # An overlap begins and ends with equal words.
+                    if len(item) >= 5 and same[0] and same[-1] and same.count(False) <= allowed:
+                        close.add(item_id)
+        assert close <= {o.item_id for o in row.overlaps}
+
+
+def test_benchmark_overlaps_of_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert decontaminate.benchmark_overlaps(docs.limit(0), items).count() == 0
+    assert [r.overlaps for r in decontaminate.benchmark_overlaps(docs, items.limit(0)).collect()] == [[]]
+    assert [len(r.overlaps) for r in decontaminate.benchmark_overlaps(docs, items).collect()] == [1]
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 8)) * rng.lognormal(size=(300, 1))
