@@ -51,8 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    overlaps = decontaminate.benchmark_overlaps("text", table(spark, sf_dir, "benchmark"))
-    return docs.withColumn("__overlaps", F.size(overlaps)).where("__overlaps = 0").drop("__overlaps")
+    found = decontaminate.benchmark_overlaps(docs, table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("overlaps") == 0).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
