@@ -41,6 +41,7 @@ AIRPORT_HEADER = "Code,Description"
 # Zero-based positions of the fields that are read from a flight line.
 YEAR_FIELD = 0
 MONTH_FIELD = 2
+WEEKDAY_FIELD = 4
 FL_DATE_FIELD = 5
 CARRIER_FIELD = 6
 FLIGHT_NUMBER_FIELD = 10

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.fields import carrier_of
 from punctuality.operators import airports as airport_ops
-from punctuality.operators import audit, carriers, flights as flight_ops, stats
+from punctuality.operators import audit, carriers, flights as flight_ops, named_columns, risk, stats
 from punctuality.plans import report
 from punctuality.plans.current import CurrentFlights
 from punctuality.plans.deliveries import DeliveredFlights
@@ -129,6 +129,16 @@ def load_flights(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return spark.read.parquet(path)
 
 
+def load_flights_by_header(spark: SparkSession, lines: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Parse and store flights from ``lines`` of files that each name their own columns."""
+    path = _out(spark, "flights", output_dir)
+    # Stored first, the files' columns have a known size, by which Spark chooses how to join them.
+    write_table(named_columns.file_columns(lines), f"{path}/columns")
+    columns = spark.read.parquet(f"{path}/columns")
+    write_table(named_columns.parse_flights_by_header(lines, columns), f"{path}/flights")
+    return spark.read.parquet(f"{path}/flights")
+
+
 def load_airports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve and store the airport dimension, one name per id."""
     path = _out(spark, "airports", output_dir)
@@ -456,3 +466,15 @@ def current_flights(spark: SparkSession, tables_dir: str, store_dir: str | None
     current.take_in_files(tables.flight_lines(spark, tables_dir))
     current.take_in_feed(tables.feed(spark, tables_dir))
     return current.table()
+
+
+def late_flight_risk(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn late shares from the on-time lines and rate the feed's flights by them; store both."""
+    path = _out(spark, "late_flight_risk", output_dir)
+    known = risk.known_before_departure("fields")
+    past = flight_ops.parse_flights(tables.flight_lines(spark, tables_dir), keep=(), **known)
+    write_table(risk.late_shares(past), f"{path}/late_shares")
+    coming = feed_ops.first_flights(feed_ops.classify(tables.feed(spark, tables_dir)), **known)
+    rated = risk.late_probability(coming, spark.read.parquet(f"{path}/late_shares"))
+    write_table(rated.select("msg_id", "origin_id", "dest_id", "late_probability"), f"{path}/flights")
+    return spark.read.parquet(f"{path}/flights")
