@@ -8,6 +8,8 @@ along their whole common stretch.
 
 Most seeds of a training text occur nowhere in the benchmark.  A bit table of
 fixed size tells so before the join, which then moves only the few that may hit.
+Another such table tells which texts have a hit to compare; all others stay where
+they are.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ SEEDS = ((0, 3, 4, 5, 6), (0, 2, 3, 4, 7), (0, 1, 5, 6, 7))
 MIN_WORDS = 13
 MIN_SAME = 0.8
 
-#: The bit table takes 4 MB, whatever the benchmark's size; a large benchmark only fills it more.
+#: A bit table takes 4 MB, however many hashes it holds; more of them only fill it more.
 FILTER_BITS = 25
 #: Bits in one value of Spark's bitmap functions.
 _BITMAP = 32768
@@ -114,8 +116,7 @@ def _text_seeds(text: Column | str, occurring: np.ndarray, short_items: list[int
                 seeds, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
                 for places in masks:
                     own = _seed_hashes(words, places)
-                    bit = own >> np.uint64(64 - FILTER_BITS)
-                    hits = np.flatnonzero(occurring[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                    hits = np.flatnonzero(_may_be_in(occurring, own))
                     seeds.append(own[hits])
                     at.append(hits)
                 rows.append((np.concatenate(seeds), np.concatenate(at)))
@@ -124,12 +125,12 @@ def _text_seeds(text: Column | str, occurring: np.ndarray, short_items: list[int
     return found(text)
 
 
-def _occurring(seeds: DataFrame) -> np.ndarray:
-    """A bit for each possible start of a seed: whether any seed begins with it."""
-    start = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
+def _bit_table(rows: DataFrame, hashes: str) -> np.ndarray:
+    """A bit for each possible start of a hash: whether any in the column ``hashes`` begins with it."""
+    start = F.shiftrightunsigned(hashes, 64 - FILTER_BITS)
     part = F.floor(start / _BITMAP)
     # Spark counts the places of a bitmap from 1.
-    bits = seeds.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(start + 1)).alias("bits"))
+    bits = rows.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(start + 1)).alias("bits"))
     table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for row in bits.toLocalIterator():
         at = row["part"] * _BITMAP // 8
@@ -137,6 +138,22 @@ def _occurring(seeds: DataFrame) -> np.ndarray:
     return table
 
 
+def _may_be_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash 0 if it is surely not among those that the bit table was made of, else 1."""
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+
+
+def _may_match(row: Column | str, matching: np.ndarray) -> Column:
+    """Whether the hash of a row may be among those of the bit table."""
+
+    @arrow_udf("boolean")
+    def found(rows: pa.Array) -> pa.Array:
+        return pa.array(_may_be_in(matching, rows.to_numpy(zero_copy_only=False).view(np.uint64)).astype(bool))
+
+    return found(row)
+
+
 def _spread_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """An inner join on ``key`` in which the rows of one very common key go to several tasks."""
     copies = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
@@ -188,7 +205,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, shortest_item:
     ``MIN_SAME`` of them agree; items of six words or fewer must occur word for
     word.  ``benchmark`` has ``item_id`` and ``text`` and may be of any size;
     equal rows count once.  Items of fewer than ``shortest_item`` words say
-    nothing about where a text comes from and match nothing.
+    nothing about where a text comes from and match nothing.  ``docs`` is read
+    several times and must give the same rows each time.
     """
     items = benchmark.select(F.col("item_id").cast("long"), arrow_udf(_item_words, "array<long>")("text").alias("words"))
     items = items.where(F.size("words") >= max(1, shortest_item)).distinct()
@@ -199,7 +217,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, shortest_item:
 
     # Two hashes tell rows apart; equal rows share their candidates.
     row = (F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "text", "doc_id"))
-    found = docs.select(row[0].alias("row1"), row[1].alias("row2"), F.explode(_text_seeds("text", _occurring(seeds), short)).alias("at"))
+    found = docs.select(row[0].alias("row1"), row[1].alias("row2"), F.explode(_text_seeds("text", _bit_table(seeds, "seed"), short)).alias("at"))
     hits = _spread_join(found.select("row1", "row2", "at.seed", "at.place"), seeds, "seed")
     shifts = hits.groupBy("row1", "row2", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
     candidates = (
@@ -207,9 +225,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, shortest_item:
         .groupBy("row1", "row2")
         .agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("candidates"))
     )
-    # Once stored, their size is known: few go to all tasks, and only many make the texts move.
     candidates = stored(candidates, "benchmark_candidates")
     rows = docs.select(F.struct("*").alias("doc"), row[0].alias("own1"), row[1].alias("own2"))
-    joined = rows.join(candidates, (F.col("own1") == F.col("row1")) & (F.col("own2") == F.col("row2")), "left")
+    may_match = _may_match("own1", _bit_table(candidates, "row1"))
+    clean = rows.where(~may_match).select("doc", F.array().cast(OVERLAPS_TYPE).alias("overlaps"))
+    # Only texts to compare move, so a merge join is cheap, and no task has to hold all candidates.
+    same_row = (F.col("own1") == F.col("row1")) & (F.col("own2") == F.col("row2"))
+    joined = rows.where(may_match).join(candidates.hint("merge"), same_row, "left")
     text = F.when(F.col("candidates").isNotNull(), F.col("doc.text"))
-    return joined.select("doc", arrow_udf(_verified, OVERLAPS_TYPE)(text, "candidates").alias("overlaps"))
+    return clean.union(joined.select("doc", arrow_udf(_verified, OVERLAPS_TYPE)(text, "candidates").alias("overlaps")))

@@ -144,6 +144,22 @@ def test_benchmark_overlaps_of_empty_tables(spark):
     assert [len(r.overlaps) for r in decontaminate.benchmark_overlaps(docs, items).collect()] == [1]
 
 
+def test_texts_without_benchmark_passages_stay_in_their_partitions(spark):
+    item = "one two three four five six"
+    text = F.when(F.col("id") % 50 == 7, F.lit(f"so {item}")).otherwise(F.concat(F.lit("clean text "), "id"))
+    docs = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), text.alias("text"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = decontaminate.benchmark_overlaps(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+        rows = found.select("doc.doc_id", F.size("overlaps").alias("n"), F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert sorted(r.doc_id for r in rows) == list(range(400))
+    assert {r.doc_id for r in rows if r.n} == set(range(7, 400, 50))
+    assert all(r.part == r.doc_id // 100 for r in rows if not r.n)
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 8)) * rng.lognormal(size=(300, 1))
