@@ -24,7 +24,7 @@ ODD_JOBS = [
     "feed_line_check", "ingest_feed_lines", "streaming_route_stats", "late_feed_flights",
     "route_report_with_feed", "feed_fault_summary", "merge_route_stats", "upsert_route_stats",
     "merge_stats_with_history", "withdraw_stats_batch", "route_stats_store_versions", "compact_feed_tables",
-    "current_flights",
+    "current_flights", "late_flight_risk",
 ]
 
 
