Current flights: compare new lines only with stored rows that may be later

Symptom: current_flights read and regrouped its whole stored table for every feed it took in, though no stored file line is ever later than a message.
Evidence: over 0.10 GB it read 7,291,882 rows and shuffled 276 MB; 2.3 million of these rows were file lines stored just before.
Fix: taking in messages filters the stored rows by line_id in the Parquet scan, an anti-join replaces the grouping of stored rows, and the first run into an empty table joins nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1275 -> 788 s, shuffle 2.86 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.11 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3984 -> 2765 s, shuffle 17.31 -> 10.08 GB, spill 4.86 -> 2.52 GB, read 19.63 -> 18.20 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1084 -> 646 s, shuffle 2.86 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.11 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -65,14 +65,22 @@ class CurrentFlights:
 
     def take_in_feed(self, feed: DataFrame) -> None:
         """Take in feed messages; malformed ones are left out."""
-        self._take_in(first_flights(classify(feed), **_names()))
-
-    def _take_in(self, flights: DataFrame) -> None:
-        nothing = self.writes.read([])
-        new = latest(nothing.unionByName(flights, allowMissingColumns=True)).alias("new")
-        stored = latest(self.writes.read()).select(*FLIGHT, F.struct(*ORDER).alias("stored"))
-        later = F.col("stored").isNull() | (F.struct(*(F.col(f"new.{c}") for c in ORDER)) > F.col("stored"))
-        changed = new.join(stored, list(FLIGHT), "left").where(later).drop("stored").persist()
+        # Every message is later than all file lines, which have a line_id: Parquet skips them by it.
+        self._take_in(first_flights(classify(feed), **_names()), "line_id IS NULL")
+
+    def _take_in(self, flights: DataFrame, may_be_later: str = "true") -> None:
+        """Store the flights that are new or later than the stored ones.
+
+        ``may_be_later`` is a condition that leaves out stored rows surely earlier than all of ``flights``.
+        """
+        nothing = self.writes.read([]).limit(0)  # gives the columns; known to be empty, it needs no tasks
+        changed = latest(nothing.unionByName(flights, allowMissingColumns=True))
+        if writes := self.writes.current():
+            stored = self.writes.read(writes).where(may_be_later).select(*FLIGHT, F.struct(*ORDER).alias("stored"))
+            new = changed.withColumn("new", F.struct(*ORDER)).alias("new")
+            same_flight = [F.col(f"new.{c}") == stored[c] for c in FLIGHT]
+            changed = new.join(stored, [*same_flight, F.col("new") <= F.col("stored")], "left_anti").drop("new")
+        changed.persist()
         try:
             if not changed.isEmpty():
                 self.writes.write(changed, self.writes.last() + 1)

@@ -139,6 +139,43 @@ def test_a_later_line_replaces_a_flight_in_any_order(spark, scratch):
         assert sorted((r.origin_id, r.delay, r.line_id, r.msg_id) for r in current.table().collect()) == expected
 
 
+FILE_LINES = "line_id bigint, src_file string, value string"
+MESSAGES = "msg_id bigint, received_at timestamp_ntz, value string"
+
+
+def test_messages_are_not_compared_with_stored_file_lines(spark, scratch, monkeypatch):
+    current, plans = CurrentFlights(spark, os.path.join(scratch, "store")), []
+    write = current.writes.write
+
+    def noted(rows, *numbers):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *numbers)
+
+    monkeypatch.setattr(current.writes, "write", noted)
+    current.take_in_files(spark.createDataFrame([(1, "ontime_201501_0001.csv", line())], FILE_LINES))
+    current.take_in_feed(spark.createDataFrame([(7, dt.datetime(2016, 1, 1), line(delay="8.00"))], MESSAGES))
+    assert "Join" not in plans[0]  # nothing was stored
+    assert "PushedFilters: [IsNull(line_id)" in plans[1]
+    assert [(r.delay, r.line_id, r.msg_id) for r in current.table().collect()] == [(8.0, None, 7)]
+
+
+def test_flights_of_lines_without_ids(spark, scratch):
+    # Without receipt and id a message comes before all file lines, and a file line without id before others.
+    received = dt.datetime(2016, 1, 1)
+    files = [(None, "ontime_201501_0001.csv", line(delay="1.00")), (4, "other.csv", line(o=3)), (None, "ontime_201501_0001.csv", line(o=4))]
+    feed = [(None, None, line(delay="2.00")), (None, received, line(o=3, delay="3.00")), (8, None, line(o=4, delay="4.00"))]
+    for name, steps in {"a": "fmfm", "b": "mfmf", "c": "fsmm"}.items():
+        current = CurrentFlights(spark, os.path.join(scratch, name))
+        for step in steps:
+            if step == "m":
+                for message in feed:
+                    current.take_in_feed(spark.createDataFrame([message], MESSAGES))
+            else:
+                current.take_in_files(spark.createDataFrame(files if step == "f" else files[:0], FILE_LINES))
+        found = sorted((r.origin_id, r.delay, r.line_id, r.msg_id) for r in current.table().collect())
+        assert found == [(1, 1.0, None, None), (3, 3.0, None, None), (4, 4.0, None, 8)]
+
+
 ROWS = "max_delay double, delayed_pct double, cancelled_pct double, origin_id int, origin_name string, dest_id int, dest_name string"
 
 
