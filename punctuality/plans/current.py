Current flights: carry the order of a line once through the grouping

Symptom: current_flights moved the columns that order the lines of a flight twice in each grouping.
Evidence: over 0.10 GB its shuffles wrote 193 MB and it used 438 CPU seconds per GB; every grouped row held one struct of values and another of the order.
Fix: the latest line is the largest struct that begins with the order, so one struct serves for both. Lines that share an id now give the same flight in any order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1275 -> 788 s, shuffle 2.86 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.11 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3984 -> 2765 s, shuffle 17.31 -> 10.08 GB, spill 4.86 -> 2.52 GB, read 19.63 -> 18.20 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1084 -> 646 s, shuffle 2.86 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.11 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -43,8 +43,8 @@ def _names() -> dict[str, Column]:
 
 def latest(rows: DataFrame) -> DataFrame:
     """The latest row of each flight."""
-    others = list(dict.fromkeys((*VALUES, *ORDER)))
-    newest = rows.groupBy(*FLIGHT).agg(F.max_by(F.struct(*others), F.struct(*ORDER)).alias("row"))
+    # Structs compare by their first columns first.
+    newest = rows.groupBy(*FLIGHT).agg(F.max(F.struct(*dict.fromkeys((*ORDER, *VALUES)))).alias("row"))
     return newest.select(*FLIGHT, "row.*")
 
 

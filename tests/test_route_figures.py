@@ -176,6 +176,14 @@ def test_flights_of_lines_without_ids(spark, scratch):
         assert found == [(1, 1.0, None, None), (3, 3.0, None, None), (4, 4.0, None, 8)]
 
 
+def test_lines_that_share_an_id_give_the_same_flight_in_any_order(spark, scratch):
+    copies = [(1, "ontime_201501_0001.csv", line(delay=f"{d}.00")) for d in (2, 3, 1)]
+    for name, rows in {"a": copies, "b": copies[::-1]}.items():
+        current = CurrentFlights(spark, os.path.join(scratch, name))
+        current.take_in_files(spark.createDataFrame(rows, FILE_LINES).coalesce(1))
+        assert [(r.delay, r.line_id) for r in current.table().collect()] == [(3.0, 1)]
+
+
 ROWS = "max_delay double, delayed_pct double, cancelled_pct double, origin_id int, origin_name string, dest_id int, dest_name string"
 
 
