Largest inner products: deal vectors evenly over all tasks

Symptom: in op3_top_inner_products a few tasks took far longer than the rest, while others had no vectors at all.
Evidence: over 0.02 GB the searching stage had a median task of 0.5 s and a longest one of 6 s. Buckets drew a place by hash and places drew a task by hash, so some tasks got several places and others none.
Fix: each place is a task of its own, and the buckets of one partition go to one task after another.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 229 -> 253 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 103 MB; at 6 GB of input CPU 2859 -> 1809 s, shuffle 2.82 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 67 -> 12 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 0.6 GB of input CPU 232 -> 220 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 105 -> 103 MB.

@@ -25,6 +25,8 @@ QUERIES = 512
 COORDINATE_FROM = 0.6
 #: Room for rounding in the bounds, which are never used to decide a product.
 SLACK = 1e-9
+#: Points that are this part of a circle apart spread over it evenly, however many there are.
+GOLDEN = (math.sqrt(5) - 1) / 2
 
 _PACKED = "part int, size int, dims int, longest double, ids binary, lengths binary, components binary"
 
@@ -58,6 +60,7 @@ def _packed(vectors: DataFrame, block: int) -> DataFrame:
     """``vec_id``, ``vector`` as blocks of at most ``block`` rows of one dimension, longest first in each partition."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = 0
         for batch in batches:
             vectors = batch.column("vector")
             sizes = np.diff(vectors.offsets.to_numpy())
@@ -67,7 +70,7 @@ def _packed(vectors: DataFrame, block: int) -> DataFrame:
             cuts = sorted({0, len(ids), *cuts.tolist(), *range(0, len(ids), block)})
             rows = [
                 {
-                    "part": k,
+                    "part": part + k,
                     "size": b - a,
                     "dims": int(sizes[a]),
                     "longest": float(lengths[a:b].max()),
@@ -78,6 +81,7 @@ def _packed(vectors: DataFrame, block: int) -> DataFrame:
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             ]
             kinds = [pa.int32(), pa.int32(), pa.int32(), pa.float64(), pa.binary(), pa.binary(), pa.binary()]
+            part += len(rows)
             names = list(rows[0]) if rows else []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in zip(names, kinds, strict=True)], names)
@@ -91,6 +95,16 @@ def _packed(vectors: DataFrame, block: int) -> DataFrame:
     )
 
 
+def _dealt(buckets: DataFrame, tasks: int) -> DataFrame:
+    """``buckets`` with the task that each goes to as ``place``.
+
+    The buckets of one partition, which are of similar length and cost, go to one
+    task after another, and each partition begins at another place.
+    """
+    start = F.floor(F.spark_partition_id() * GOLDEN % 1 * tasks)
+    return buckets.withColumn("place", ((start + F.col("part")) % tasks).cast("int"))
+
+
 def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Exact integer products, as doubles where those are exact, else as Python integers within 64 bits."""
     if np.abs(rows).max(initial=0) * np.abs(query).max(initial=0) * max(1, len(query)) < 2.0**53:
@@ -175,12 +189,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     # Every query block meets every bucket that is long enough for one of its queries.  Buckets are dealt
     # over all tasks and each task gets the query blocks, since most vectors share one dimension.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = buckets.withColumn("place", F.col("dims").cast("long") * tasks + F.pmod(F.xxhash64("ids"), F.lit(tasks)))
-    copies = asked.withColumn("q_task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    copies = copies.withColumn("q_place", F.col("q_dims").cast("long") * tasks + F.col("q_task")).drop("q_task")
-    pairs = dealt.repartition(tasks, "place").join(
-        copies.repartition(tasks, "q_place"),
-        (F.col("place") == F.col("q_place")) & (F.col("longest") * (1 + SLACK) >= F.col("q_lowest")),
+    copies = asked.withColumn("q_place", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    # Two comparisons, since an equality would be a join key and move all rows again.
+    same_dims = F.col("dims").between(F.col("q_dims"), F.col("q_dims"))
+    pairs = _dealt(buckets, tasks).repartitionById(tasks, "place").join(
+        copies.repartitionById(tasks, "q_place"),
+        (F.col("place") == F.col("q_place")) & same_dims & (F.col("longest") * (1 + SLACK) >= F.col("q_lowest")),
     )
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -179,6 +179,22 @@ def test_top_products_match_brute_force(spark):
     assert set(map(tuple, got)) == expected and len(got) == len(expected)
 
 
+def test_vectors_are_dealt_evenly_and_meet_only_their_dimension(spark):
+    for partitions, buckets in ((6, 5), (3, 20), (40, 1), (1, 100)):
+        parts = spark.range(partitions * buckets, numPartitions=partitions).selectExpr(f"cast(id % {buckets} as int) as part")
+        n_rows = [r["count"] for r in vector_search._dealt(parts, 12).groupBy("place").count().collect()]
+        assert len(n_rows) == 12 and max(n_rows) <= 2 * partitions * buckets / 12
+    rows = [(i, [1.0 * i] * (i % 3)) for i in range(12)] + [(None, [1.0]), (12, None)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vector_search.top_products(table, table.where("vec_id in (0, 4, 5, 12) or vec_id is null"), 2)
+    # Each task gets its own rows, and the join does not move them again.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("shufflepartitionidpassthrough") == 2 and "hashpartitioning(place" not in plan
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (0, 1, 3, 0), (0, 2, 6, 0), (4, 1, 10, 40), (4, 2, 7, 28), (5, 1, 11, 110), (5, 2, 8, 80)
+    ]
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(3)
     common = ["".join(rng.choices("aeioustrn", k=rng.randint(2, 8))) for _ in range(400)]
