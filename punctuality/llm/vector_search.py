Largest inner products: multiply the vectors of a bucket without copying them

Symptom: the longest task of op3_top_inner_products spent most of its time on copying vectors.
Evidence: over 0.02 GB the searching stage took 19 task seconds, its median task 1.5 s and its longest 2 s; the query used 1351 CPU seconds per GB. Each query copied all vectors of a bucket that are long enough and looked for their largest component.
Fix: vectors are in order of length, so those long enough are the first ones of the bucket and are multiplied where they are. The largest component is found once a bucket, and numpy sorts ties, which are many when one vector is common.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 229 -> 253 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 103 MB; at 6 GB of input CPU 2859 -> 1809 s, shuffle 2.82 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 67 -> 12 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 0.6 GB of input CPU 232 -> 220 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 105 -> 103 MB.

@@ -105,9 +105,13 @@ def _dealt(buckets: DataFrame, tasks: int) -> DataFrame:
     return buckets.withColumn("place", ((start + F.col("part")) % tasks).cast("int"))
 
 
-def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact integer products, as doubles where those are exact, else as Python integers within 64 bits."""
-    if np.abs(rows).max(initial=0) * np.abs(query).max(initial=0) * max(1, len(query)) < 2.0**53:
+def _products(rows: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Exact integer products, as doubles where those are exact, else as Python integers within 64 bits.
+
+    No component of ``rows`` is larger than ``largest``.
+    """
+    most = np.abs(query).max(initial=0) * max(1, len(query))
+    if largest * most < 2.0**53 or np.abs(rows).max(initial=0) * most < 2.0**53:
         return rows @ query
     exact = np.array([[int(x) for x in r] for r in rows], object) @ np.array([int(x) for x in query], object)
     return np.array([min(max(int(x), -(2**63)), 2**63 - 1) for x in exact], object)
@@ -115,40 +119,41 @@ def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the ``k`` largest scores, ties to smaller ids."""
-    if len(scores) > 4 * k and scores.dtype != object:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        near = np.flatnonzero(scores >= least)
-    else:
-        near = np.arange(len(scores))
-    order = sorted(near.tolist(), key=lambda i: (-scores[i], ids[i]))
-    return np.array(order[:k], int)
+    if scores.dtype == object:
+        return np.array(sorted(range(len(scores)), key=lambda i: (-scores[i], ids[i]))[:k], int)
+    near = np.arange(len(scores))
+    if len(scores) > k:
+        near = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
+    return near[np.lexsort((ids[near], -scores[near]))[:k]]
 
 
 def _search(bucket: _Block, queries: _Block, least: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, ids and scores of the bucket's best products of at least ``least``."""
     longest = bucket.lengths.max(initial=0)
+    largest = np.abs(bucket.rows).max(initial=0)
     squares = bucket.lengths**2
     for place, query in enumerate(queries.rows):
         bound, length = least[place], queries.lengths[place]
         reach = length * longest
         if bound > reach * (1 + SLACK):
             continue
-        near = np.arange(len(bucket.ids))
+        ids, rows = bucket.ids, bucket.rows
         if bound > 0:
-            near = near[bucket.lengths * length * (1 + SLACK) >= bound]
+            # Longer vectors come first, so those that are long enough need no copy.
+            n = np.count_nonzero(bucket.lengths * length * (1 + SLACK) >= bound)
+            ids, rows = ids[:n], rows[:n]
             if bound >= COORDINATE_FROM * reach:
                 # The other coordinates add at most the product of what is left of both lengths.
                 focus = int(np.abs(query).argmax())
-                own = bucket.rows[near, focus]
-                rest = math.sqrt(max(0.0, length**2 - query[focus] ** 2)) * np.sqrt(np.maximum(0, squares[near] - own**2))
-                near = near[own * query[focus] + rest + SLACK * reach >= bound]
-        near = near[bucket.ids[near] != queries.ids[place]]
-        scores = _products(bucket.rows[near], query)
-        enough = scores >= bound
-        near, scores = near[enough], scores[enough]
-        best = _best(scores, bucket.ids[near], k)
+                own = rows[:, focus]
+                rest = math.sqrt(max(0.0, length**2 - query[focus] ** 2)) * np.sqrt(np.maximum(0, squares[:n] - own**2))
+                near = own * query[focus] + rest + SLACK * reach >= bound
+                ids, rows = ids[near], rows[near]
+        scores = _products(rows, query, largest)
+        enough = np.flatnonzero((scores >= bound) & (ids != queries.ids[place]))
+        best = enough[_best(scores[enough], ids[enough], k)]
         if len(best):
-            yield place, bucket.ids[near[best]], scores[best]
+            yield place, ids[best], scores[best]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:

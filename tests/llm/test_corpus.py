@@ -195,6 +195,31 @@ def test_vectors_are_dealt_evenly_and_meet_only_their_dimension(spark):
     ]
 
 
+def test_vectors_that_only_length_rules_out_are_multiplied_in_place(monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = np.floor(rng.normal(size=(60, 4)) * 50)
+    rows[20:40] = rows[20]  # many copies: ties go to the smaller id
+    rows = rows[np.argsort(-np.linalg.norm(rows, axis=1), kind="stable")]
+    bucket = vector_search._Block(np.arange(60), np.linalg.norm(rows, axis=1), rows)
+    asked = np.vstack([rows[:5], np.zeros(4)])
+    queries = vector_search._Block(np.array([0, 1, 2, 3, 4, 99]), np.linalg.norm(asked, axis=1), asked)
+    products, in_place = vector_search._products, []
+
+    def noted(some, *rest):
+        in_place.append(np.shares_memory(some, rows))
+        return products(some, *rest)
+
+    monkeypatch.setattr(vector_search, "_products", noted)
+    for share in (0, 0.3):
+        least = share * queries.lengths * bucket.lengths.max() if share else np.full(6, -1e18)
+        found = {place: (ids.tolist(), scores.tolist()) for place, ids, scores in vector_search._search(bucket, queries, least, 3)}
+        for place, query in enumerate(asked):
+            scores = rows @ query
+            best = sorted((i for i in range(60) if i != queries.ids[place] and scores[i] >= least[place]), key=lambda i: (-scores[i], i))[:3]
+            assert found.get(place, ([], [])) == (best, scores[best].tolist())
+    assert all(in_place)
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(3)
     common = ["".join(rng.choices("aeioustrn", k=rng.randint(2, 8))) for _ in range(400)]
