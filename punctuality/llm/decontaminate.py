Benchmark passages: search many texts for seeds at once

Symptom: op2_benchmark_passages used far more CPU than its work needs, nearly all of it in Python.
Evidence: over 0.51 GB it used 247 CPU seconds per GB. Per GB of input, tasks spent 217 s of CPU in Python, 27 s in the JVM and 2 s in GC. Each text was searched on its own, with dozens of numpy calls on short arrays, and each word went through a dictionary that costs more than hashing it.
Fix: texts are searched together, about 32,000 words at a time, and words are hashed directly. Seeds that reach into the next text are left out.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 287 -> 203 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1971 -> 787 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 252 -> 156 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -36,6 +36,8 @@ MIN_SAME = 0.8
 FILTER_BITS = 25
 #: Bits in one value of Spark's bitmap functions.
 _BITMAP = 32768
+#: Texts are searched for seeds together until they have so many words.
+WORDS_AT_ONCE = 1 << 15
 #: Rows that meet one very common seed or item are dealt over so many tasks.
 SPREAD = 8
 
@@ -51,16 +53,10 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PLAIN).split()
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-    def of(self, text: str | None) -> np.ndarray:
-        words = words_of(text)
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def _word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word.  To look words up in a dictionary of hashes takes longer."""
+    words = words_of(text)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _seed_hashes(words: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
@@ -79,27 +75,62 @@ def _masks(n_words: int) -> tuple[tuple[int, ...], ...]:
     return SEEDS if n_words > SEEDS[0][-1] else (tuple(range(n_words)),)
 
 
-def _seed_lists(per_text: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
-    """An array of seeds with their places for each text."""
-    ends = np.cumsum([0, *(len(seeds) for seeds, _ in per_text)])
-    seeds = np.concatenate([np.empty(0, np.uint64), *(s for s, _ in per_text)]).view(np.int64)
-    places = np.concatenate([np.empty(0, np.int32), *(p for _, p in per_text)]).astype(np.int32)
+def _seed_lists(n_seeds: list[np.ndarray], seeds: list[np.ndarray], places: list[np.ndarray]) -> pa.Array:
+    """An array of seeds with their places for each text, from the seeds of all texts one after another."""
+    ends = np.cumsum(np.concatenate([[0], *n_seeds]))
+    seeds = np.concatenate([np.empty(0, np.uint64), *seeds]).view(np.int64)
+    places = np.concatenate([np.empty(0, np.int32), *places]).astype(np.int32)
     values = pa.StructArray.from_arrays([pa.array(seeds), pa.array(places)], fields=list(_SEED))
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
 
 def _item_words(texts: pa.Array) -> pa.Array:
-    known = _WordHashes()
-    return pa.array([known.of(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+    return pa.array([_word_hashes(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
 def _item_seeds(items: pa.Array) -> pa.Array:
-    found = []
+    n_seeds, found = [], []
     for item in items:
         words = np.array(item.as_py(), np.int64).view(np.uint64)
         per_mask = [_seed_hashes(words, places) for places in _masks(len(words))]
-        found.append((np.concatenate(per_mask), np.concatenate([np.arange(len(seeds)) for seeds in per_mask])))
-    return _seed_lists(found)
+        n_seeds.append([sum(map(len, per_mask))])
+        found += per_mask
+    return _seed_lists(n_seeds, found, [np.arange(len(seeds)) for seeds in found])
+
+
+def _together(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The word hashes of each text, for a few texts at a time."""
+    group, n_words = [], 0
+    for text in texts:
+        group.append(_word_hashes(text.as_py()))
+        n_words += len(group[-1])
+        if n_words >= WORDS_AT_ONCE:
+            yield group
+            group, n_words = [], 0
+    if group:
+        yield group
+
+
+def _occurring_seeds(texts: pa.Array, occurring: np.ndarray, masks: list[tuple[int, ...]]) -> pa.Array:
+    """For each text the seeds that the bit table ``occurring`` lets through."""
+    n_seeds, seeds, places = [], [], []
+    for group in _together(texts):
+        words = np.concatenate(group)
+        sizes = np.array([len(own) for own in group])
+        text = np.repeat(np.arange(len(group)), sizes)
+        hits, at = [], []
+        for mask in masks:
+            own = _seed_hashes(words, mask)
+            first = np.flatnonzero(_may_be_in(occurring, own))
+            first = first[text[first] == text[first + mask[-1]]]  # others reach into the next text
+            hits.append(own[first])
+            at.append(first)
+        hits, at = np.concatenate(hits), np.concatenate(at)
+        by_text = np.argsort(text[at], kind="stable")
+        n_seeds.append(np.bincount(text[at], minlength=len(group)))
+        seeds.append(hits[by_text])
+        places.append((at - (np.cumsum(sizes) - sizes)[text[at]])[by_text])
+    return _seed_lists(n_seeds, seeds, places)
 
 
 def _text_seeds(text: Column | str, occurring: np.ndarray, short_items: list[int]) -> Column:
@@ -109,18 +140,7 @@ def _text_seeds(text: Column | str, occurring: np.ndarray, short_items: list[int
     @arrow_udf(SEEDS_TYPE)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            known = _WordHashes()
-            rows = []
-            for value in texts:
-                words = known.of(value.as_py())
-                seeds, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-                for places in masks:
-                    own = _seed_hashes(words, places)
-                    hits = np.flatnonzero(_may_be_in(occurring, own))
-                    seeds.append(own[hits])
-                    at.append(hits)
-                rows.append((np.concatenate(seeds), np.concatenate(at)))
-            yield _seed_lists(rows)
+            yield _occurring_seeds(texts, occurring, masks)
 
     return found(text)
 
@@ -180,11 +200,10 @@ def _compare(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int,
 
 def _verified(texts: pa.Array, candidates: pa.Array) -> pa.Array:
     """The longest overlap of each text with each candidate item."""
-    known = _WordHashes()
     found = []
     for text, items in zip(texts, candidates, strict=True):
         overlaps = []
-        words = known.of(text.as_py()).view(np.int64)
+        words = _word_hashes(text.as_py()).view(np.int64)
         for item in items.as_py() or ():
             own = np.array(item["words"], np.int64)
             compared = [c for shift in item["shifts"] if (c := _compare(words, own, shift))]

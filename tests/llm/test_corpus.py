@@ -11,6 +11,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -220,6 +221,29 @@ def test_vectors_that_only_length_rules_out_are_multiplied_in_place(monkeypatch)
     assert all(in_place)
 
 
+def test_texts_are_searched_for_seeds_together(monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("a b c d e f g".split(), k=k)) for k in (40, 3, 0, 7, 8, 300, 1)]
+    texts += [None, " \n", "same text here " * 4, "same text here " * 4]
+    masks = [*decontaminate.SEEDS, (0, 1, 2, 3, 4)]
+    # A table that lets about half of all seeds through.
+    occurring = np.random.default_rng(4).integers(0, 256, (1 << decontaminate.FILTER_BITS) // 8).astype(np.uint8)
+    alone = [decontaminate._occurring_seeds(pa.array([t], pa.string()), occurring, masks).to_pylist()[0] for t in texts]
+    hashes, calls = decontaminate._seed_hashes, []
+
+    def noted(words, places):
+        calls.append(places)
+        return hashes(words, places)
+
+    monkeypatch.setattr(decontaminate, "_seed_hashes", noted)
+    assert decontaminate._occurring_seeds(pa.array(texts), occurring, masks).to_pylist() == alone
+    assert calls == masks and any(alone) and alone[9] == alone[10]
+    for text, found in zip(texts, alone, strict=True):
+        n_words = len(decontaminate.words_of(text))
+        assert all(0 <= seed["place"] <= n_words - 5 for seed in found)
+    assert decontaminate._occurring_seeds(pa.array([], pa.string()), occurring, masks).to_pylist() == []
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(3)
     common = ["".join(rng.choices("aeioustrn", k=rng.randint(2, 8))) for _ in range(400)]
